@@ -28,7 +28,7 @@ SQL_YEAR = f"CAST(year({SQL_REVIEWED_AT}) AS BIGINT)"
 # Category labels: split on commas, ASCII white space trimmed, empty labels dropped.
 SQL_CATEGORY_TOKENS = (
     "list_filter(list_transform(string_split(categories, ','), "
-    "t -> trim(t, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))), t -> t <> '')"
+    "lambda t: trim(t, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))), lambda t: t <> '')"
 )
 
 
