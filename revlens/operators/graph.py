@@ -218,7 +218,12 @@ TOP_IN_DEGREE_SQL = _top_degree_sql("dst_user_id")
 
 def degree_summary(edges: DataFrame) -> DataFrame:
     """(direction, n_nodes, n_edges, mean_degree, median_degree, max_degree)."""
-    hist = _with_direction_size(degree_positions(edges))
+    return degree_summary_from_degrees(node_degrees(edges))
+
+
+def degree_summary_from_degrees(degrees: DataFrame) -> DataFrame:
+    """``degree_summary`` from an existing (direction, node, degree) table."""
+    hist = _with_direction_size(degree_histogram(degrees))
     lo = F.floor((F.col("n") - 1) / 2)
     hi = F.floor(F.col("n") / 2)
     return hist.groupBy("direction").agg(
