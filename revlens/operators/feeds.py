@@ -105,11 +105,12 @@ def parse_feed(feed_lines: DataFrame, kind: str) -> DataFrame:
     text = strip_carriage_return("line")
     fields = split_delimited(text, sep)
     staged = lines.select("source_file", "line_no", "line", text.alias("_t"), fields.alias("_f"))
-    first = F.col("_f")[0]
+    first = F.get(F.col("_f"), 0)
     staged = staged.where((F.col("_t") != F.lit("")) & (first != F.lit(columns[0])))
 
     def field(i: int) -> Column:
-        return F.col("_f")[i]
+        # get() yields null past the end of a short line instead of raising.
+        return F.get(F.col("_f"), i)
 
     missing = F.lit(False)
     for name in REQUIRED_FIELDS[kind]:

@@ -84,7 +84,9 @@ def business_features(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
         "business_id",
         "stars",
         F.coalesce(category_tokens("categories"), F.array().cast("array<string>")).alias("labels"),
-        F.coalesce(city_key(), F.lit("")).alias("city_key"),
+        F.when(F.coalesce(city_key(), F.lit("")) == "", F.lit("(no city)"))
+        .otherwise(city_key())
+        .alias("city_key"),
     ).join(activity, "business_id", "left").select(
         "business_id",
         "stars",
