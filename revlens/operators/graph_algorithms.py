@@ -239,13 +239,33 @@ FROM n LEFT JOIN c ON n.node = c.node GROUP BY n.node
 # ---------------------------------------------------------------------------
 
 
-def two_hop_reach(edges: DataFrame) -> DataFrame:
-    """(node, n_one_hop, n_two_hop) for every source node; itself excluded."""
+def two_hop_reach(edges: DataFrame, bucket_rows: int = 256) -> DataFrame:
+    """(node, n_one_hop, n_two_hop) for every source node; itself excluded.
+
+    The two-step paths u -> v -> w come from joining edges into v with edges
+    out of v. A hub with many incoming and outgoing edges would produce all
+    of its paths in one join task, so every node's outgoing edges are split
+    into ceil(out-degree / ``bucket_rows``) hash buckets and its incoming
+    edges are repeated once per bucket. Ordinary nodes keep one bucket; a hub
+    is joined by many tasks, and the extra incoming rows are a
+    1 / ``bucket_rows`` fraction of the paths they help build.
+    """
     d = edges.select(F.col("src_user_id").alias("u"), F.col("dst_user_id").alias("v")).distinct()
     one = d.where(F.col("u") != F.col("v"))
-    two = d.alias("p").join(d.alias("q"), F.col("p.v") == F.col("q.u")).select(
-        F.col("p.u").alias("u"), F.col("q.v").alias("v")
+    buckets = (
+        d.groupBy("u")
+        .agg(F.count(F.lit(1)).alias("k"))
+        .select(F.col("u").alias("v"), F.ceil(F.col("k") / F.lit(bucket_rows)).cast("int").alias("s"))
+    )
+    outgoing = (
+        d.select(F.col("u").alias("v"), F.col("v").alias("w"))
+        .join(buckets, "v")
+        .select("v", "w", F.pmod(F.xxhash64("w"), F.col("s")).cast("int").alias("b"))
+    )
+    incoming = d.join(buckets, "v").select(
+        "u", "v", F.explode(F.sequence(F.lit(0), F.col("s") - 1)).alias("b")
     )
+    two = incoming.join(outgoing, ["v", "b"]).select("u", F.col("w").alias("v"))
     reach = one.unionByName(two).where(F.col("u") != F.col("v")).distinct()
     n_one = one.groupBy("u").agg(F.count(F.lit(1)).alias("n_one_hop"))
     n_two = reach.groupBy("u").agg(F.count(F.lit(1)).alias("n_two_hop"))
