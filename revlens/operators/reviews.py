@@ -467,3 +467,18 @@ def sample_reviews(reviews: DataFrame, fraction: float = 0.1, seed: int = 17) ->
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
     return reviews.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def reviews_per_month(reviews: DataFrame) -> DataFrame:
+    """(year, month, n_reviews): reviews per UTC calendar month; undated rows form nulls."""
+    ts = utc_timestamp("review_date")
+    return reviews.groupBy(
+        F.year(ts).cast("bigint").alias("year"), F.month(ts).cast("bigint").alias("month")
+    ).agg(F.count(F.lit(1)).alias("n_reviews"))
+
+
+REVIEWS_PER_MONTH_SQL = f"""
+SELECT CAST(year({SQL_REVIEWED_AT}) AS BIGINT) AS year, CAST(month({SQL_REVIEWED_AT}) AS BIGINT) AS month,
+       CAST(count(*) AS BIGINT) AS n_reviews
+FROM reviews GROUP BY 1, 2
+"""

@@ -97,3 +97,8 @@ def top_businesses_with_details(spark: SparkSession, data_dir: str) -> DataFrame
 def category_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews and reviewed businesses per category label."""
     return joins.category_review_counts(_b(spark, data_dir), _r(spark, data_dir))
+
+
+def rating_activity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of listed stars with review rows across businesses."""
+    return joins.rating_activity_correlation(_b(spark, data_dir), _r(spark, data_dir))

@@ -145,3 +145,8 @@ def approx_distinct_reviewers_per_business(spark: SparkSession, data_dir: str) -
 def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated deciles of decoded body length."""
     return approx.approx_review_length_quantiles(_reviews(spark, data_dir))
+
+
+def reviews_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per UTC calendar month."""
+    return ops.reviews_per_month(_reviews(spark, data_dir))
