@@ -265,6 +265,11 @@ def two_hop_reach(edges: DataFrame, bucket_rows: int = 256) -> DataFrame:
     incoming = d.join(buckets, "v").select(
         "u", "v", F.explode(F.sequence(F.lit(0), F.col("s") - 1)).alias("b")
     )
+    # The join's inputs are small next to its output; an explicit partition
+    # count keeps adaptive execution from merging them into a few tasks.
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    outgoing = outgoing.repartition(parts, "v", "b")
+    incoming = incoming.repartition(parts, "v", "b")
     two = incoming.join(outgoing, ["v", "b"]).select("u", F.col("w").alias("v"))
     reach = one.unionByName(two).where(F.col("u") != F.col("v")).distinct()
     n_one = one.groupBy("u").agg(F.count(F.lit(1)).alias("n_one_hop"))
