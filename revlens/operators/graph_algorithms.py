@@ -70,25 +70,37 @@ def _small_star(e: DataFrame) -> DataFrame:
     return moved.unionByName(own).where(F.col("u") != F.col("v")).distinct()
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when the (child u > parent v) edges form stars.
+
+    That is: no node is both a child and a parent, and no child has two
+    parents. One job finds the first violation of either.
+    """
+    parents = e.select(F.col("v").alias("node"))
+    children = e.select(F.col("u").alias("node"))
+    both = parents.join(children, "node", "left_semi")
+    two_parents = e.groupBy(F.col("u").alias("node")).agg(F.count(F.lit(1)).alias("k")).where(
+        F.col("k") > 1
+    )
+    return both.unionByName(two_parents.select("node")).limit(1).count() == 0
+
+
 def friendship_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component): component = smallest node id of its undirected component.
 
-    Rounds stop once a round leaves the edge set unchanged, which is when the
-    edges form stars pointing at each component's smallest id.
+    Every edge the rounds produce points from a larger id to a smaller one.
+    Rounds stop as soon as the edges form stars: every child has one parent
+    and no parent is a child. Each star's centre is then its component's
+    smallest id, and the rounds would leave the edges unchanged.
     """
     spark = edges.sparkSession
     workspace_root(spark)
     nodes = _all_nodes(edges)
-    e = _undirected_simple(edges).select(F.col("a").alias("u"), F.col("b").alias("v")).checkpoint()
+    e = _undirected_simple(edges).select(F.col("b").alias("u"), F.col("a").alias("v")).checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        diff = nxt.withColumn("new", F.lit(True)).join(
-            e.withColumn("old", F.lit(True)), ["u", "v"], "full_outer"
-        )
-        changed = diff.where(F.col("new").isNull() | F.col("old").isNull()).limit(1).count()
-        e = nxt
-        if changed == 0:
+        if _is_star_forest(e):
             break
+        e = _small_star(_large_star(e)).checkpoint()
     else:
         raise RuntimeError("connected components did not converge")
     # At convergence every edge is (node, root) with root the smallest id of the component.

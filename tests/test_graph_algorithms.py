@@ -134,3 +134,27 @@ def test_friends_shared_businesses(spark, graph):
                 expected[(a, b)] = n
     got = {(r.src_user_id, r.dst_user_id): r.n_shared for r in ga.friends_shared_businesses(df, rdf).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize(
+    "edges",
+    [
+        [(f"p{i:02d}", f"p{i + 1:02d}") for i in range(30)],  # a long path
+        [("c", "a"), ("c", "b")],  # one node under two smaller ones
+        [("z", "y"), ("y", "x"), ("w", "x"), ("v", "v")],
+    ],
+)
+def test_components_on_awkward_shapes(spark, edges):
+    df = spark.createDataFrame(edges, FRIENDSHIP_SCHEMA)
+    got = {r.node: r.component for r in ga.friendship_components(df).collect()}
+    adj = undirected(edges)
+    for node, comp in got.items():
+        seen, stack = {node}, [node]
+        while stack:
+            x = stack.pop()
+            for y in adj[x]:
+                if y not in seen:
+                    seen.add(y)
+                    stack.append(y)
+        assert comp == min(seen)
+    assert set(got) == set(adj)
