@@ -206,8 +206,13 @@ def friendship_pagerank(
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
-    """(node, n_triangles) for every node that ends a non-loop edge; direction ignored."""
-    simple = _undirected_simple(edges)
+    """(node, n_triangles) for every node that ends a non-loop edge; direction ignored.
+
+    The simple graph and its oriented edges are each used twice and are
+    written once as checkpoints.
+    """
+    workspace_root(edges.sparkSession)
+    simple = _undirected_simple(edges).checkpoint()
     ends = simple.select(F.explode(F.array("a", "b")).alias("node"))
     deg = ends.groupBy("node").agg(F.count(F.lit(1)).alias("deg"))
     # Orient every edge from the lower to the higher node in (degree, id) order.
@@ -219,7 +224,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     oriented = with_deg.select(
         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("x"),
         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("y"),
-    )
+    ).checkpoint()
     # Out-neighbour lists are bounded by sqrt(2E) under this orientation.
     out_lists = oriented.groupBy("x").agg(F.collect_set("y").alias("nx"))
     edge_lists = oriented.join(out_lists, "x").join(
@@ -260,9 +265,15 @@ def two_hop_reach(edges: DataFrame, bucket_rows: int = 256) -> DataFrame:
     into ceil(out-degree / ``bucket_rows``) hash buckets and its incoming
     edges are repeated once per bucket. Ordinary nodes keep one bucket; a hub
     is joined by many tasks, and the extra incoming rows are a
-    1 / ``bucket_rows`` fraction of the paths they help build.
+    1 / ``bucket_rows`` fraction of the paths they help build. The distinct
+    edges feed five steps and are written once as a checkpoint.
     """
-    d = edges.select(F.col("src_user_id").alias("u"), F.col("dst_user_id").alias("v")).distinct()
+    workspace_root(edges.sparkSession)
+    d = (
+        edges.select(F.col("src_user_id").alias("u"), F.col("dst_user_id").alias("v"))
+        .distinct()
+        .checkpoint()
+    )
     one = d.where(F.col("u") != F.col("v"))
     buckets = (
         d.groupBy("u")
@@ -313,9 +324,12 @@ def friends_shared_businesses(edges: DataFrame, reviews: DataFrame) -> DataFrame
 
     For each edge the endpoint with fewer reviewed businesses is expanded and
     its businesses are probed against the other endpoint's, so a heavy
-    reviewer's list is never multiplied by its number of friends.
+    reviewer's list is never multiplied by its number of friends. The
+    distinct (user, business) table is used four times, so it is written
+    once as a checkpoint instead of rescanning the reviews.
     """
-    visits = reviews.select(F.col("user_id").alias("user"), "business_id").distinct()
+    workspace_root(edges.sparkSession)
+    visits = reviews.select(F.col("user_id").alias("user"), "business_id").distinct().checkpoint()
     n_visits = visits.groupBy("user").agg(F.count(F.lit(1)).alias("nb"))
     e = (
         edges.where(F.col("src_user_id") != F.col("dst_user_id"))
