@@ -166,27 +166,35 @@ def degree_sequence(edges: DataFrame, buckets: int = 256) -> DataFrame:
     """(direction, position, degree, node): every node degree in ascending order.
 
     Numbering a sorted sequence one row at a time would send every node to
-    one task. Instead each degree value is split into ``buckets`` hash buckets
-    of its nodes; a small table of (direction, degree, bucket) counts gives
-    each bucket its starting position, and nodes are numbered only within
-    their own bucket. A degree held by a billion nodes is therefore numbered
-    by ``buckets`` tasks in parallel.
+    one task. Instead the nodes of each degree are split into ``buckets``
+    hash buckets. A bucket's first position is its degree's first position
+    (from the degree histogram, at most sqrt(2E) rows per direction) plus the
+    sizes of the lower buckets of the same degree (a window over at most
+    ``buckets`` rows). Nodes are then numbered only within their own bucket,
+    so a degree held by a billion nodes is numbered by ``buckets`` tasks.
     """
     degrees = node_degrees(edges).withColumn(
         "bucket", F.pmod(F.xxhash64("node"), F.lit(buckets))
     )
     counts = degrees.groupBy("direction", "degree", "bucket").agg(F.count(F.lit(1)).alias("m"))
-    w = Window.partitionBy("direction").orderBy("degree", "bucket").rowsBetween(
+    within = Window.partitionBy("direction", "degree").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    starts = counts.select(
-        "direction", "degree", "bucket", (F.sum("m").over(w) - F.col("m")).alias("start")
+    hist = counts.groupBy("direction", "degree").agg(F.sum("m").alias("n_nodes"))
+    by_degree = Window.partitionBy("direction").orderBy("degree").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    firsts = hist.select(
+        "direction", "degree", (F.sum("n_nodes").over(by_degree) - F.col("n_nodes")).alias("first")
+    )
+    starts = counts.select(
+        "direction", "degree", "bucket", (F.sum("m").over(within) - F.col("m")).alias("offset")
+    ).join(firsts, ["direction", "degree"])
     inner = Window.partitionBy("direction", "degree", "bucket").orderBy("node")
     numbered = degrees.withColumn("i", F.row_number().over(inner) - 1)
     return numbered.join(starts, ["direction", "degree", "bucket"]).select(
         "direction",
-        (F.col("start") + F.col("i")).cast("bigint").alias("position"),
+        (F.col("first") + F.col("offset") + F.col("i")).cast("bigint").alias("position"),
         "degree",
         "node",
     )

@@ -123,3 +123,17 @@ def test_degree_sequence_positions_are_a_permutation(spark):
         part = sorted((r.position, r.degree) for r in seq if r.direction == direction)
         assert [p for p, _ in part] == list(range(len(part)))
         assert [d for _, d in part] == sorted(d for _, d in part)
+
+
+def test_degree_sequence_positions_match_sorted_degrees_at_sf001(spark, sf001):
+    from helpers import duckdb_rows
+
+    from revlens.operators.graph import NODE_DEGREES_SQL
+
+    seq = go.degree_sequence(load_table(spark, sf001, "friendships"))
+    got = sorted((r.direction, r.position, r.degree) for r in seq.collect())
+    sql = f"""
+    SELECT direction, CAST(row_number() OVER (PARTITION BY direction ORDER BY degree) - 1 AS BIGINT), degree
+    FROM ({NODE_DEGREES_SQL})
+    """
+    assert got == sorted(duckdb_rows(sql, sf001))
