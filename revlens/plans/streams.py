@@ -16,12 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from revlens.schemas import KIND_COLUMNS, SCHEMAS
 from revlens.sources import load_table, run_folder, table_path
 from revlens.streaming import aggregates, ingest
-from revlens.streaming.tables import (
-    file_stream_path,
-    latest_batch,
-    read_appended,
-    read_latest_per_key,
-)
+from revlens.streaming.tables import file_stream_path, read_appended, read_latest_per_key
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,8 +66,8 @@ def stream_upsert_business_feed(spark: SparkSession, data_dir: str) -> DataFrame
         lines, businesses, f"{folder}/table", f"{folder}/quarantine", f"{folder}/checkpoint"
     )
     query.awaitTermination()
-    schema = staged_schema("businesses")
-    return latest_batch(spark, f"{folder}/table", schema).select(*KIND_COLUMNS["businesses"])
+    table = ingest.read_business_table(spark, f"{folder}/table", businesses)
+    return table.select(*KIND_COLUMNS["businesses"])
 
 
 def _changelog(spark: SparkSession, updates: DataFrame, job: str, keys: list[str], mode: str = "update"):

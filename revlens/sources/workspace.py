@@ -33,3 +33,10 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` inside the workspace."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{workspace_root(spark).rstrip('/')}/revlens/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

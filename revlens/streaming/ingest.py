@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from revlens.operators.feeds import parse_feed, quarantined_lines, valid_feed_rows
 from revlens.schemas import BUSINESS_COLUMNS
+from revlens.sources.workspace import path_exists
 
 BATCH_PREFIX = "batch_id="
 
@@ -69,6 +71,62 @@ def merge_business_versions(current: DataFrame, delivered: DataFrame) -> DataFra
     return best.select("m.row.*", "m.source_file", "m.line_no")
 
 
+UPSERT_BUCKETS = 256
+
+
+def business_bucket(buckets: int = UPSERT_BUCKETS):
+    """Hash bucket of a business_id in the versioned business table."""
+    return F.pmod(F.xxhash64(F.col("business_id")), F.lit(buckets)).cast("int")
+
+
+def _versions(spark, table_path: str, before: int | None = None) -> dict[int, int]:
+    """Current version (batch id) of every bucket rewritten so far, at most one row per bucket."""
+    manifest = f"{table_path}/manifest"
+    if not path_exists(spark, manifest):
+        return {}
+    log = spark.read.schema("bucket int, batch_id bigint").parquet(manifest)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    latest = log.groupBy("bucket").agg(F.max("batch_id").alias("v"))
+    return {r["bucket"]: r["v"] for r in latest.collect()}
+
+
+def read_business_table(
+    spark,
+    table_path: str,
+    businesses: DataFrame,
+    before: int | None = None,
+    only: list[int] | None = None,
+    buckets: int = UPSERT_BUCKETS,
+) -> DataFrame:
+    """The business table kept by ``upsert_business_stream``.
+
+    Buckets never rewritten come from the starting ``businesses``; the
+    others from their newest version folder. ``before`` reads the table as
+    it was before that batch; ``only`` restricts it to some buckets.
+    """
+    start = businesses.select(
+        *BUSINESS_COLUMNS,
+        F.lit(None).cast("string").alias("source_file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+    ).withColumn("bucket", business_bucket(buckets))
+    versions = _versions(spark, table_path, before)
+    if only is not None:
+        versions = {k: v for k, v in versions.items() if k in set(only)}
+        start = start.where(F.col("bucket").isin(list(only)))
+    current = start.where(~F.col("bucket").isin(list(versions)))
+    if versions:
+        paths = [f"{table_path}/data/bucket={k}/v={v}" for k, v in sorted(versions.items())]
+        rewritten = (
+            spark.read.schema(StructType(list(start.schema.fields) + [StructField("v", LongType())]))
+            .option("basePath", f"{table_path}/data")
+            .parquet(*paths)
+            .drop("v")
+        )
+        current = current.unionByName(rewritten)
+    return current
+
+
 def upsert_business_stream(
     lines: DataFrame,
     businesses: DataFrame,
@@ -76,22 +134,23 @@ def upsert_business_stream(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = True,
+    buckets: int = UPSERT_BUCKETS,
 ) -> StreamingQuery:
     """Merge a stream of delivered business lines into the business table.
 
-    Batch n reads the table version written by batch n - 1 (the starting
-    ``businesses`` for the first batch), merges the batch's valid lines into
-    it and writes version n. The latest version of a business is decided by
-    (source_file, line_no), not by arrival, so the final table does not
-    depend on how lines were split into batches or restarts. Re-running a
-    batch rewrites the same version from the same inputs.
+    The table is split into ``buckets`` hash buckets of business_id, each
+    kept as versions ``data/bucket=<k>/v=<batch id>``. Batch n merges its
+    valid lines into the current rows of only the buckets they touch and
+    writes those buckets as version n, so a batch costs the size of the
+    buckets it changes, not of the table. The batch's touched buckets are
+    then recorded in ``manifest/batch_id=<n>``; a bucket's current version
+    is its newest recorded one. The latest version of a business is decided
+    by (source_file, line_no), not by arrival, so the result does not depend
+    on how lines were split into batches. A batch run again after a restart
+    reads the table as it was before the batch and overwrites the same
+    version folders, so replays change nothing.
     """
     spark = lines.sparkSession
-    start = businesses.select(
-        *BUSINESS_COLUMNS,
-        F.lit(None).cast("string").alias("source_file"),
-        F.lit(None).cast("bigint").alias("line_no"),
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed(batch, "businesses").persist()
@@ -99,21 +158,30 @@ def upsert_business_stream(
             quarantined_lines(parsed).write.mode("overwrite").parquet(
                 f"{quarantine_path}/{BATCH_PREFIX}{batch_id}"
             )
-            previous = _previous_version(spark, table_path, batch_id, start)
-            merged = merge_business_versions(previous, valid_feed_rows(parsed, "businesses"))
-            merged.write.mode("overwrite").parquet(f"{table_path}/{BATCH_PREFIX}{batch_id}")
+            valid = valid_feed_rows(parsed, "businesses").withColumn(
+                "bucket", business_bucket(buckets)
+            ).persist()
+            # At most `buckets` distinct values reach the driver.
+            touched = sorted(r["bucket"] for r in valid.select("bucket").distinct().collect())
+            if touched:
+                current = read_business_table(
+                    spark, table_path, businesses, before=batch_id, only=touched, buckets=buckets
+                )
+                merged = merge_business_versions(current, valid).withColumn(
+                    "bucket", business_bucket(buckets)
+                )
+                (
+                    merged.withColumn("v", F.lit(batch_id).cast("bigint"))
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("bucket", "v")
+                    .parquet(f"{table_path}/data")
+                )
+            valid.unpersist()
+            spark.createDataFrame([(b,) for b in touched], "bucket int").write.mode(
+                "overwrite"
+            ).parquet(f"{table_path}/manifest/{BATCH_PREFIX}{batch_id}")
         finally:
             parsed.unpersist()
 
     return _start(lines, write, checkpoint, available_now)
-
-
-def _previous_version(spark, table_path: str, batch_id: int, start: DataFrame) -> DataFrame:
-    if batch_id == 0:
-        return start
-    try:
-        return spark.read.schema(start.schema).parquet(f"{table_path}/{BATCH_PREFIX}{batch_id - 1}")
-    except Exception as err:  # the previous version must exist once batches have run
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return start
-        raise

@@ -54,18 +54,10 @@ def read_latest_per_key(
     return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
 
 
-def latest_batch(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Rows of the newest batch folder of a table that every batch rewrites in full."""
-    log = read_batches(spark, path, schema)
-    newest = log.agg(F.max(BATCH_COLUMN).alias("m")).first()["m"]
-    return log.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
-
-
 __all__ = [
     "BATCH_COLUMN",
     "batch_writer",
     "file_stream_path",
-    "latest_batch",
     "read_appended",
     "read_batches",
     "read_latest_per_key",

@@ -10,7 +10,7 @@ import os
 from revlens.plans.streams import staged_schema
 from revlens.schemas import BUSINESS_SCHEMA, FEED_LINE_SCHEMA, REVIEW_SCHEMA, SCHEMAS, header_line
 from revlens.streaming import aggregates, ingest
-from revlens.streaming.tables import latest_batch, read_appended, read_latest_per_key
+from revlens.streaming.tables import read_appended, read_latest_per_key
 
 DAY = 86400.0
 
@@ -67,13 +67,41 @@ def test_business_upsert_stream_is_order_independent(spark, tmp_path):
     drop(spark, landing, "f2", [("businesses/a.tsv", 2, "b1\tOlder\t\t\t\t\t\t\t\t\t"),
                                 ("businesses/a.tsv", 3, "b2\tAdded\t\t\t\t\t\t\t\t\t")], FEED_LINE_SCHEMA)
     q = ingest.upsert_business_stream(
-        stream(spark, landing, "feed_lines"), base, f"{out}/table", f"{out}/quarantine", f"{out}/ck"
+        stream(spark, landing, "feed_lines"), base, f"{out}/table", f"{out}/quarantine", f"{out}/ck",
+        buckets=4,
     )
     q.awaitTermination()
-    table = latest_batch(spark, f"{out}/table", staged_schema("businesses"))
+    table = ingest.read_business_table(spark, f"{out}/table", base, buckets=4)
     assert {r.business_id: r.name for r in table.collect()} == {"b1": "Newest", "b2": "Added"}
 
 
+def test_business_upsert_stream_rewrites_only_touched_buckets(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+    names = [f"b{i:02d}" for i in range(40)]
+    base = spark.createDataFrame(
+        [(b, "Old", None, None, None, None, None, None, 1.0, None, None) for b in names], BUSINESS_SCHEMA
+    )
+    drop(spark, landing, "f1", [("businesses/a.tsv", 2, "b07\tFirst\t\t\t\t\t\t\t\t\t")], FEED_LINE_SCHEMA)
+
+    def run():
+        ingest.upsert_business_stream(
+            stream(spark, landing, "feed_lines"), base, f"{out}/table", f"{out}/quarantine",
+            f"{out}/ck", buckets=8,
+        ).awaitTermination()
+
+    run()
+    written = [d for d in os.listdir(f"{out}/table/data") if d.startswith("bucket=")]
+    assert len(written) == 1
+    drop(spark, landing, "f2", [("businesses/b.tsv", 2, "b07\tSecond\t\t\t\t\t\t\t\t\t"),
+                                ("businesses/b.tsv", 3, "new\tNew\t\t\t\t\t\t\t\t\t")], FEED_LINE_SCHEMA)
+    run()
+    run()
+    table = {r.business_id: r.name for r in ingest.read_business_table(spark, f"{out}/table", base, buckets=8).collect()}
+    assert len(table) == 41
+    assert table["b07"] == "Second" and table["new"] == "New" and table["b08"] == "Old"
+
+
 def test_running_counts_and_distinct_users(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     os.makedirs(landing)
