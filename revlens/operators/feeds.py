@@ -180,12 +180,12 @@ def upsert_businesses(businesses: DataFrame, delivered: DataFrame) -> DataFrame:
     return kept.select(*cols).unionByName(latest.select(*cols))
 
 
-def append_reviews(reviews: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The review table followed by one row per newly delivered review_id.
+def new_reviews(reviews: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Delivered reviews whose review_id is not yet in the table, one row per id.
 
-    A delivered review_id already in the table is skipped; among several
-    deliveries of a new id the one with the smallest (source_file, line_no)
-    is kept.
+    Among several deliveries of a new id the one with the smallest
+    (source_file, line_no) is kept. Only the review_id column of the table
+    takes part in the anti join.
     """
     cols = list(REVIEW_COLUMNS)
     first = (
@@ -193,8 +193,12 @@ def append_reviews(reviews: DataFrame, delivered: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("source_file", "line_no", F.struct(*cols).alias("row"))).alias("m"))
         .select("m.row.*")
     )
-    new = first.join(reviews.select("review_id"), "review_id", "left_anti")
-    return reviews.select(*cols).unionByName(new.select(*cols))
+    return first.join(reviews.select("review_id"), "review_id", "left_anti").select(*cols)
+
+
+def append_reviews(reviews: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The review table followed by one row per newly delivered review_id."""
+    return reviews.select(*REVIEW_COLUMNS).unionByName(new_reviews(reviews, delivered))
 
 
 def _parse_sql(kind: str) -> str:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import feeds as ops
-from revlens.sources import load_table, run_folder, write_table
+from revlens.schemas import SCHEMAS
+from revlens.sources import append_table, load_table, run_folder, write_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +60,38 @@ def upsert_business_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the review table with newly delivered reviews appended and return it."""
+    """The review table with newly delivered reviews appended.
+
+    Only the new rows are written (to the run folder); the returned table is
+    the stored review table followed by them, so the large table is never
+    copied. ``append_delivered_reviews`` appends into a table folder in place.
+    """
     folder = run_folder(spark, "append_review_feed")
     parsed = ops.parse_feed(_lines(spark, data_dir), "reviews")
     write_table(ops.quarantined_lines(parsed), f"{folder}/quarantine")
-    appended = ops.append_reviews(
-        load_table(spark, data_dir, "reviews"), ops.valid_feed_rows(parsed, "reviews")
-    )
-    write_table(appended, f"{folder}/reviews")
-    return spark.read.parquet(f"{folder}/reviews")
+    reviews = load_table(spark, data_dir, "reviews")
+    write_table(ops.new_reviews(reviews, ops.valid_feed_rows(parsed, "reviews")), f"{folder}/new_reviews")
+    return reviews.unionByName(spark.read.schema(reviews.schema).parquet(f"{folder}/new_reviews"))
+
+
+def append_delivered_reviews(
+    spark: SparkSession,
+    table_path: str,
+    feed_lines: DataFrame,
+    quarantine_path: str,
+    staging_path: str,
+) -> int:
+    """Append the valid, not yet known reviews of ``feed_lines`` to the table at ``table_path``.
+
+    Invalid lines are written to ``quarantine_path`` and the new rows are
+    first written to ``staging_path`` (both new folders), so the table is
+    read once and receives only new files. Running it again with the same
+    lines adds nothing. Returns the number of rows appended.
+    """
+    parsed = ops.parse_feed(feed_lines, "reviews")
+    write_table(ops.quarantined_lines(parsed), quarantine_path)
+    table = spark.read.schema(SCHEMAS["reviews"]).parquet(table_path)
+    write_table(ops.new_reviews(table, ops.valid_feed_rows(parsed, "reviews")), staging_path)
+    delta = spark.read.schema(SCHEMAS["reviews"]).parquet(staging_path)
+    append_table(delta, table_path)
+    return delta.count()

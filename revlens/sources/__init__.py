@@ -1,7 +1,7 @@
 """Table readers, delimited-file readers, writers, SQL views and the workspace."""
 
 from revlens.sources.catalog import VIEW_NAMES, register_views, view_row_counts
-from revlens.sources.sinks import write_csv, write_table, write_tsv
+from revlens.sources.sinks import append_table, write_csv, write_table, write_tsv
 from revlens.sources.tables import (
     line_counts,
     load_table,
@@ -15,6 +15,7 @@ from revlens.sources.workspace import run_folder, workspace_root
 
 __all__ = [
     "VIEW_NAMES",
+    "append_table",
     "line_counts",
     "load_table",
     "read_businesses",

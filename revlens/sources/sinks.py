@@ -14,6 +14,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
+def append_table(df: DataFrame, path: str) -> str:
+    """Add the rows of ``df`` to the Parquet table at ``path`` as new files."""
+    df.write.mode("append").parquet(path)
+    return path
+
+
 def write_tsv(df: DataFrame, path: str) -> str:
     """Headerless, tab-separated UTF-8 text.
 

@@ -123,3 +123,17 @@ def test_append_skips_known_ids(spark):
     assert got == [("r1", 1.0), ("r1", 1.0), ("r2", 3.0)]
     again = fo.append_reviews(out, fo.load_review_feed(df))
     assert again.count() == out.count()
+
+
+def test_append_into_a_table_folder_adds_only_new_rows(spark, tmp_path):
+    from revlens.plans.feeds import append_delivered_reviews
+
+    table = str(tmp_path / "reviews")
+    spark.createDataFrame([("r1", "u", "b", "", 1.0)], REVIEW_SCHEMA).write.parquet(table)
+    df = lines(spark, [("reviews/a.tsv", 2, "r2\tu\tb\t\t2.0"), ("reviews/a.tsv", 3, "r1\tu\tb\t\t9.0"),
+                       ("reviews/a.tsv", 4, "bad line")])
+    assert append_delivered_reviews(spark, table, df, str(tmp_path / "q1"), str(tmp_path / "s1")) == 1
+    assert append_delivered_reviews(spark, table, df, str(tmp_path / "q2"), str(tmp_path / "s2")) == 0
+    got = sorted((r.review_id, r.review_date) for r in spark.read.parquet(table).collect())
+    assert got == [("r1", 1.0), ("r2", 2.0)]
+    assert spark.read.parquet(str(tmp_path / "q1")).count() == 1
