@@ -16,10 +16,18 @@ from revlens.operators._sqlparts import SQL_CATEGORY_TOKENS, round_half_away_sql
 from revlens.operators.topk import top_k
 
 
-def business_categories(businesses: DataFrame) -> DataFrame:
-    """(business_id, position, category): one row per trimmed, non-empty label, 1-based."""
+def _tokens(trim: bool):
+    return category_tokens("categories") if trim else raw_category_tokens("categories")
+
+
+def business_categories(businesses: DataFrame, trim: bool = True) -> DataFrame:
+    """(business_id, position, category): one row per trimmed, non-empty label, 1-based.
+
+    ``trim=False`` keeps the raw comma-separated tokens, spaces and empty
+    tokens included, and reads a null list as ''.
+    """
     return businesses.select(
-        "business_id", F.posexplode(category_tokens("categories")).alias("pos", "category")
+        "business_id", F.posexplode(_tokens(trim)).alias("pos", "category")
     ).select("business_id", (F.col("pos") + 1).cast("bigint").alias("position"), "category")
 
 
@@ -29,9 +37,9 @@ FROM (SELECT business_id, {SQL_CATEGORY_TOKENS} AS toks FROM businesses WHERE ca
 """
 
 
-def category_counts(businesses: DataFrame) -> DataFrame:
-    """(category, n): occurrences of each trimmed label over all businesses."""
-    labels = businesses.select(F.explode(category_tokens("categories")).alias("category"))
+def category_counts(businesses: DataFrame, trim: bool = True) -> DataFrame:
+    """(category, n): occurrences of each trimmed label (raw token with ``trim=False``)."""
+    labels = businesses.select(F.explode(_tokens(trim)).alias("category"))
     return labels.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -43,8 +51,7 @@ FROM (SELECT unnest({SQL_CATEGORY_TOKENS}) AS category FROM businesses) GROUP BY
 
 def category_counts_raw(businesses: DataFrame) -> DataFrame:
     """(category, n) over untrimmed tokens; empty tokens count, a null list is ''."""
-    tokens = businesses.select(F.explode(raw_category_tokens("categories")).alias("category"))
-    return tokens.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    return category_counts(businesses, trim=False)
 
 
 CATEGORY_COUNTS_RAW_SQL = """
@@ -54,9 +61,9 @@ GROUP BY category
 """
 
 
-def top_categories(businesses: DataFrame, k: int = 10) -> DataFrame:
-    """(rank, category, n): the k most frequent trimmed labels."""
-    return top_k(category_counts(businesses), "n", "category", k)
+def top_categories(businesses: DataFrame, k: int = 10, trim: bool = True) -> DataFrame:
+    """(rank, category, n): the k most frequent labels (raw tokens with ``trim=False``)."""
+    return top_k(category_counts(businesses, trim), "n", "category", k)
 
 
 TOP_CATEGORIES_SQL = f"""
@@ -136,6 +143,16 @@ FROM businesses GROUP BY postal_code
 """
 
 
+def mean_coordinate(businesses: DataFrame, axis: str, digits: int = 3) -> DataFrame:
+    """(postal_code, mean): one coordinate ('latitude' or 'longitude') averaged per postal code."""
+    if axis not in ("latitude", "longitude"):
+        raise ValueError("axis must be 'latitude' or 'longitude'")
+    sums = businesses.groupBy("postal_code").agg(
+        F.sum(axis).alias("s"), F.count(axis).alias("c")
+    )
+    return sums.select("postal_code", round_mean_half_away("s", "c", digits).alias("mean"))
+
+
 def business_geo_check(businesses: DataFrame) -> DataFrame:
     """(business_id, reason) for missing, out-of-range or (0, 0) coordinates."""
     lat, lon = F.col("latitude"), F.col("longitude")

@@ -105,9 +105,21 @@ SELECT direction, degree FROM ({DEGREE_POSITIONS_SQL}) WHERE {k} BETWEEN first_p
 DEGREE_AT_POSITION_SQL = degree_at_position_sql(0)
 
 
-def mean_degree(edges: DataFrame) -> DataFrame:
-    """(direction, mean_degree): edges over nodes with degree >= 1 in that direction."""
-    return node_degrees(edges).groupBy("direction").agg(F.avg("degree").alias("mean_degree"))
+def degrees(edges: DataFrame) -> DataFrame:
+    """(direction, node, degree); the same table as ``node_degrees``."""
+    return node_degrees(edges)
+
+
+def mean_degree(edges: DataFrame, truncate: bool = False) -> DataFrame:
+    """(direction, mean_degree): edges over nodes with degree >= 1 in that direction.
+
+    ``truncate=True`` floors the mean, as the original scripts' integer
+    division did.
+    """
+    mean = F.avg("degree")
+    if truncate:
+        mean = F.floor(mean).cast("double")
+    return node_degrees(edges).groupBy("direction").agg(mean.alias("mean_degree"))
 
 
 MEAN_DEGREE_SQL = f"""
@@ -115,8 +127,16 @@ SELECT direction, CAST(avg(degree) AS DOUBLE) AS mean_degree FROM ({NODE_DEGREES
 """
 
 
-def median_degree(edges: DataFrame) -> DataFrame:
-    """(direction, median_degree): middle degree, or mean of the two middle ones."""
+def median_degree(edges: DataFrame, method: str = "exact") -> DataFrame:
+    """(direction, median_degree): middle degree, or mean of the two middle ones.
+
+    ``method='positional'`` applies the project's own rule instead (see
+    ``median_degree_legacy``), whose result is a whole number.
+    """
+    if method == "positional":
+        return median_degree_legacy(edges)
+    if method != "exact":
+        raise ValueError("method must be 'exact' or 'positional'")
     hist = _with_direction_size(degree_positions(edges))
     lo = F.floor((F.col("n") - 1) / 2)
     hi = F.floor(F.col("n") / 2)

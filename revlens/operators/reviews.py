@@ -20,6 +20,7 @@ from revlens.functions import (
     body_byte_length,
     body_char_length,
     body_text,
+    clamp_unit,
     pearson,
     utc_timestamp,
     utc_year,
@@ -90,9 +91,32 @@ def distinct_users(reviews: DataFrame) -> DataFrame:
 DISTINCT_USERS_SQL = "SELECT CAST(count(DISTINCT user_id) AS BIGINT) AS n_users FROM reviews"
 
 
-def avg_review_length(reviews: DataFrame) -> DataFrame:
-    """(avg_bytes): mean decoded byte length over rows that have one."""
-    return reviews.agg(F.avg(body_byte_length("review_text")).alias("avg_bytes"))
+def body_length(unit: str = "bytes"):
+    """Decoded body length in ``unit``: 'bytes' (decoded bytes) or 'chars' (code points)."""
+    if unit == "bytes":
+        return body_byte_length("review_text")
+    if unit == "chars":
+        return body_char_length("review_text")
+    raise ValueError("unit must be 'bytes' or 'chars'")
+
+
+def _mean(total, count, truncate: bool):
+    """total / count as a double, floored when ``truncate``; null when count is 0."""
+    q = F.try_divide(total.cast("double"), count)
+    return F.floor(q).cast("double") if truncate else q
+
+
+def avg_review_length(reviews: DataFrame, unit: str = "bytes", truncate: bool = False) -> DataFrame:
+    """(avg_bytes) or (avg_chars): mean body length over rows that have one.
+
+    ``truncate=True`` floors the mean, as the original scripts' integer
+    division did.
+    """
+    n = body_length(unit)
+    name = "avg_bytes" if unit == "bytes" else "avg_chars"
+    if not truncate:
+        return reviews.agg(F.avg(n).alias(name))
+    return reviews.agg(_mean(F.sum(n), F.count(n), True).alias(name))
 
 
 AVG_REVIEW_LENGTH_SQL = f"SELECT CAST(avg({SQL_BODY_BYTES}) AS DOUBLE) AS avg_bytes FROM reviews"
@@ -100,7 +124,7 @@ AVG_REVIEW_LENGTH_SQL = f"SELECT CAST(avg({SQL_BODY_BYTES}) AS DOUBLE) AS avg_by
 
 def avg_review_length_chars(reviews: DataFrame) -> DataFrame:
     """(avg_chars): mean number of code points over rows with valid UTF-8 text."""
-    return reviews.agg(F.avg(body_char_length("review_text")).alias("avg_chars"))
+    return avg_review_length(reviews, unit="chars")
 
 
 AVG_REVIEW_LENGTH_CHARS_SQL = (
@@ -108,12 +132,10 @@ AVG_REVIEW_LENGTH_CHARS_SQL = (
 )
 
 
-def avg_reviews_per_user(reviews: DataFrame) -> DataFrame:
+def avg_reviews_per_user(reviews: DataFrame, truncate: bool = False) -> DataFrame:
     """(avg_reviews): review rows divided by distinct users; null on empty input."""
     return reviews.agg(
-        F.try_divide(F.count(F.lit(1)).cast("double"), F.count_distinct("user_id")).alias(
-            "avg_reviews"
-        )
+        _mean(F.count(F.lit(1)), F.count_distinct("user_id"), truncate).alias("avg_reviews")
     )
 
 
@@ -188,12 +210,11 @@ FROM reviews GROUP BY 1, 2
 """
 
 
-def review_length_per_user(reviews: DataFrame) -> DataFrame:
-    """(user_id, total_bytes): summed decoded length per author, 0 when none decodes."""
+def review_length_per_user(reviews: DataFrame, unit: str = "bytes") -> DataFrame:
+    """(user_id, total_bytes | total_chars): summed body length per author, 0 when none has one."""
+    name = "total_bytes" if unit == "bytes" else "total_chars"
     return reviews.groupBy("user_id").agg(
-        F.coalesce(F.sum(body_byte_length("review_text")), F.lit(0)).cast("bigint").alias(
-            "total_bytes"
-        )
+        F.coalesce(F.sum(body_length(unit)), F.lit(0)).cast("bigint").alias(name)
     )
 
 
@@ -203,13 +224,21 @@ FROM reviews GROUP BY user_id
 """
 
 
-def user_review_profile(reviews: DataFrame) -> DataFrame:
-    """(user_id, n_reviews, total_bytes, avg_bytes) in one keyed aggregate."""
-    n_bytes = body_byte_length("review_text")
+def user_review_profile(
+    reviews: DataFrame, unit: str = "bytes", truncate: bool = False
+) -> DataFrame:
+    """(user_id, n_reviews, total_bytes, avg_bytes) in one keyed aggregate.
+
+    With ``unit='chars'`` the last two are total_chars and avg_chars;
+    ``truncate=True`` floors the mean.
+    """
+    n = body_length(unit)
+    suffix = "bytes" if unit == "bytes" else "chars"
+    mean = F.avg(n) if not truncate else _mean(F.sum(n), F.count(n), True)
     return reviews.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_reviews"),
-        F.coalesce(F.sum(n_bytes), F.lit(0)).cast("bigint").alias("total_bytes"),
-        F.avg(n_bytes).alias("avg_bytes"),
+        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(f"total_{suffix}"),
+        mean.alias(f"avg_{suffix}"),
     )
 
 
@@ -278,10 +307,23 @@ FROM (SELECT {SQL_BODY_BYTES} AS n FROM reviews) WHERE n IS NOT NULL GROUP BY 1
 # --------------------------------------------------------------------------
 
 
-def activity_length_correlation(reviews: DataFrame) -> DataFrame:
-    """(r): Pearson's r across users of review count and mean decoded length."""
-    profile = user_review_profile(reviews).where(F.col("avg_bytes").isNotNull())
-    return profile.agg(pearson("n_reviews", "avg_bytes").alias("r"))
+def activity_length_correlation(
+    reviews: DataFrame, center: str = "users", unit: str = "bytes", truncate: bool = False
+) -> DataFrame:
+    """(r): correlation across users of review count and mean body length.
+
+    The default is Pearson's r over users. ``center='reviews'`` centres the
+    per-user mean lengths on the mean over all reviews instead, as the
+    project's own coefficient does; with ``truncate=True`` as well it is
+    exactly that coefficient (see ``activity_length_correlation_legacy``).
+    """
+    if center == "reviews":
+        return _review_centred_coefficient(reviews, unit, truncate)
+    if center != "users":
+        raise ValueError("center must be 'users' or 'reviews'")
+    suffix = "bytes" if unit == "bytes" else "chars"
+    profile = user_review_profile(reviews, unit, truncate).where(F.col(f"avg_{suffix}").isNotNull())
+    return profile.agg(pearson("n_reviews", f"avg_{suffix}").alias("r"))
 
 
 ACTIVITY_LENGTH_CORRELATION_SQL = f"""
@@ -339,21 +381,27 @@ def activity_length_correlation_legacy(reviews: DataFrame) -> DataFrame:
         dx_u = n_u - (N div U)
         dy_u = (L_u div n_u) - (L div N)
         r    = sum(dx*dy) / (sqrt(sum dx^2) * sqrt(sum dy^2))
+    """
+    return _review_centred_coefficient(reviews, "bytes", True)
+
+
+def _review_centred_coefficient(reviews: DataFrame, unit: str, truncate: bool) -> DataFrame:
+    """The review-centred coefficient, floored (exact integers) or not (doubles).
 
     The sums are expanded into power sums over users (sum n, sum n^2, sum q,
-    sum q^2, sum n*q with q = L_u div n_u), so the whole coefficient is one
-    keyed aggregate and one global aggregate, with exact integer arithmetic
-    until the final square roots.
+    sum q^2, sum n*q with q the user's mean length), so the coefficient is
+    one keyed aggregate and one global aggregate and needs no join of the
+    per-user table with its totals.
     """
-    dec = "decimal(38,0)"
+    num = "decimal(38,0)" if truncate else "double"
     per_user = (
-        reviews.select("user_id", body_byte_length("review_text").alias("n_bytes"))
+        reviews.select("user_id", body_length(unit).alias("n_bytes"))
         .where(F.col("n_bytes").isNotNull())
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("n_bytes").cast("bigint").alias("len"))
-        .select("n", "len", F.expr("len div n").alias("q"))
+        .select("n", "len", (F.expr("len div n") if truncate else F.col("len") / F.col("n")).alias("q"))
     )
-    n, q = F.col("n").cast(dec), F.col("q").cast(dec)
+    n, q = F.col("n").cast(num), F.col("q").cast(num)
     s = per_user.agg(
         F.count(F.lit(1)).alias("U"),
         F.sum("n").alias("sn"),
@@ -363,17 +411,21 @@ def activity_length_correlation_legacy(reviews: DataFrame) -> DataFrame:
         F.sum(q * q).alias("sqq"),
         F.sum(n * q).alias("snq"),
     )
-    a = F.when(F.col("U") > 0, F.expr("sn div U"))
-    b = F.when(F.col("sn") > 0, F.expr("sl div sn"))
-    with_ab = s.select("*", a.cast(dec).alias("a"), b.cast(dec).alias("b"))
-    U, sn, sq = (F.col(c).cast(dec) for c in ("U", "sn", "sq"))
+    if truncate:
+        a = F.when(F.col("U") > 0, F.expr("sn div U"))
+        b = F.when(F.col("sn") > 0, F.expr("sl div sn"))
+    else:
+        a = F.try_divide(F.col("sn").cast("double"), F.col("U"))
+        b = F.try_divide(F.col("sl").cast("double"), F.col("sn"))
+    with_ab = s.select("*", a.cast(num).alias("a"), b.cast(num).alias("b"))
+    U, sn, sq = (F.col(c).cast(num) for c in ("U", "sn", "sq"))
     A, B = F.col("a"), F.col("b")
     sxy = F.col("snq") - B * sn - A * sq + U * A * B
     sxx = F.col("snn") - 2 * A * sn + U * A * A
     syy = F.col("sqq") - 2 * B * sq + U * B * B
     den = F.sqrt(sxx.cast("double")) * F.sqrt(syy.cast("double"))
     r = F.when((F.col("U") > 0) & (den > 0), sxy.cast("double") / den)
-    return with_ab.select(r.alias("r"))
+    return with_ab.select(clamp_unit(r).alias("r"))
 
 
 ACTIVITY_LENGTH_CORRELATION_LEGACY_SQL = f"""

@@ -33,3 +33,9 @@ def view_row_counts(spark: SparkSession, views: list[str]) -> DataFrame:
         f"SELECT '{v}' AS view_name, CAST(count(*) AS BIGINT) AS n_rows FROM `{v}`" for v in views
     )
     return spark.sql(sql)
+
+
+def sql_over_views(spark: SparkSession, tables: Mapping[str, DataFrame], query: str) -> DataFrame:
+    """Register the views of ``tables`` and run ``query`` against them."""
+    register_views(tables)
+    return spark.sql(query)

@@ -55,9 +55,23 @@ def read_delimited_table(
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    first = schema.fields[0].name
-    data = raw.where(~F.col(first).eqNullSafe(F.lit(first)))
-    return data.select(
+    return project_typed(drop_header_rows(raw, schema.fields[0].name), schema)
+
+
+def drop_header_rows(raw: DataFrame, first_column: str) -> DataFrame:
+    """Drop every row whose first field repeats the header name, wherever it occurs."""
+    return raw.where(~F.col(first_column).eqNullSafe(F.lit(first_column)))
+
+
+def rename_columns(raw: DataFrame, names: list[str] | tuple[str, ...]) -> DataFrame:
+    """Name the columns by position, whatever the file's header called them."""
+    return raw.toDF(*names)
+
+
+def project_typed(raw: DataFrame, schema: StructType) -> DataFrame:
+    """Bind text columns to ``schema`` by position; numbers that do not parse become null."""
+    named = rename_columns(raw, [f.name for f in schema.fields])
+    return named.select(
         [
             (F.col(f.name) if isinstance(f.dataType, StringType) else F.col(f.name).try_cast(f.dataType)).alias(f.name)
             for f in schema.fields

@@ -247,3 +247,35 @@ def test_year_boundaries_ignore_session_time_zone(spark, tiny):
         assert rows(ro.reviews_per_year(tiny["r"])) == [(2001, 1), (2017, 3), (2018, 3)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_original_variants_as_options(spark, tiny):
+    r, b, e = tiny["r"], tiny["b"], tiny["e"]
+    assert one(ro.avg_review_length(r, truncate=True)) == (6.0,)
+    assert one(ro.avg_review_length(r, unit="chars"))[0] == pytest.approx(45 / 7)
+    assert one(ro.avg_reviews_per_user(r, truncate=True)) == (2.0,)
+    assert one(ro.activity_length_correlation(r, center="reviews", truncate=True))[0] == pytest.approx(
+        -0.588172, abs=1e-6
+    )
+    assert rows(ro.review_length_per_user(r, unit="chars")) == [("u1", 15), ("u2", 12), ("u3", 18)]
+    assert dict(rows(go.mean_degree(e, truncate=True))) == {"out": 2.0, "in": 2.0}
+    assert dict(rows(go.median_degree(e, method="positional"))) == {"out": 3, "in": 2}
+    assert rows(go.degrees(e)) == rows(go.node_degrees(e))
+    b4 = [(p, c) for (bid, p, c) in rows(bo.business_categories(b, trim=False)) if bid == "b4"]
+    assert b4 == [(1, "Food"), (2, "Food"), (3, "")]
+    assert [tuple(x)[1:] for x in bo.top_categories(b, trim=False).collect()][0] == ("Food", 4)
+    lat = {k: v for k, v in rows(bo.mean_coordinate(b, "latitude"))}
+    assert lat["85001"] == 33.563 and lat[None] == 39.75
+
+
+def test_sql_over_the_original_view_names(spark, tiny):
+    from revlens.sources import sql_over_views
+
+    tables = {"businesses": tiny["b"], "reviews": tiny["r"], "friendships": tiny["e"]}
+    for view, n in (("businesses", 5), ("reviewers", 7), ("friendshipGraph", 8)):
+        assert one(sql_over_views(spark, tables, f"SELECT COUNT(*) FROM {view}")) == (n,)
+
+
+def test_preview_is_ordered(tiny):
+    got = [r.review_id for r in jo.business_reviews_preview(tiny["b"], tiny["r"], n=3).collect()]
+    assert got == ["r1", "r2", "r3"]
