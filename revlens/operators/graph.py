@@ -113,8 +113,8 @@ def degrees(edges: DataFrame) -> DataFrame:
 def mean_degree(edges: DataFrame, truncate: bool = False) -> DataFrame:
     """(direction, mean_degree): edges over nodes with degree >= 1 in that direction.
 
-    ``truncate=True`` floors the mean, as the original scripts' integer
-    division did.
+    ``truncate=True`` floors the mean, giving the project's own whole-number
+    figure.
     """
     mean = F.avg("degree")
     if truncate:

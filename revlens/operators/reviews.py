@@ -109,8 +109,8 @@ def _mean(total, count, truncate: bool):
 def avg_review_length(reviews: DataFrame, unit: str = "bytes", truncate: bool = False) -> DataFrame:
     """(avg_bytes) or (avg_chars): mean body length over rows that have one.
 
-    ``truncate=True`` floors the mean, as the original scripts' integer
-    division did.
+    ``truncate=True`` floors the mean, giving the project's own whole-number
+    figure.
     """
     n = body_length(unit)
     name = "avg_bytes" if unit == "bytes" else "avg_chars"

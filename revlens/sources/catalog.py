@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 # View names and the table each one shows. The first three are the names the
-# original scripts query; the last two are the tables' own names.
+# project's own SQL queries use; the last two are the tables' own names.
 VIEW_NAMES = {
     "businesses": "businesses",
     "reviewers": "reviews",

@@ -249,7 +249,7 @@ def test_year_boundaries_ignore_session_time_zone(spark, tiny):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
-def test_original_variants_as_options(spark, tiny):
+def test_project_variants_as_options(spark, tiny):
     r, b, e = tiny["r"], tiny["b"], tiny["e"]
     assert one(ro.avg_review_length(r, truncate=True)) == (6.0,)
     assert one(ro.avg_review_length(r, unit="chars"))[0] == pytest.approx(45 / 7)
