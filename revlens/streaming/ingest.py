@@ -71,14 +71,26 @@ def merge_business_versions(current: DataFrame, delivered: DataFrame) -> DataFra
     return best.select("m.row.*", "m.source_file", "m.line_no")
 
 
-UPSERT_BUCKETS = 256
-
-
-def business_bucket(buckets: int = UPSERT_BUCKETS):
+def business_bucket(buckets: int):
     """Hash bucket of a business_id in the versioned business table."""
     return F.pmod(F.xxhash64(F.col("business_id")), F.lit(buckets)).cast("int")
 
 
+def table_buckets(spark, table_path: str, buckets: int | None = None) -> int:
+    """Bucket count of a versioned business table, fixed when the table is created.
+
+    The count is kept in ``<table>/layout``. A new table takes ``buckets``,
+    or else the session's shuffle partition count, so the layout follows the
+    scale the cluster is configured for; an existing table keeps its own.
+    """
+    layout = f"{table_path}/layout"
+    if path_exists(spark, layout):
+        return spark.read.schema("buckets int").parquet(layout).first()["buckets"]
+    chosen = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.range(1).select(F.lit(chosen).cast("int").alias("buckets")).write.mode("overwrite").parquet(layout)
+    return chosen
+
+
 def _versions(spark, table_path: str, before: int | None = None) -> dict[int, int]:
     """Current version (batch id) of every bucket rewritten so far, at most one row per bucket."""
     manifest = f"{table_path}/manifest"
@@ -97,7 +109,6 @@ def read_business_table(
     businesses: DataFrame,
     before: int | None = None,
     only: list[int] | None = None,
-    buckets: int = UPSERT_BUCKETS,
 ) -> DataFrame:
     """The business table kept by ``upsert_business_stream``.
 
@@ -105,6 +116,7 @@ def read_business_table(
     others from their newest version folder. ``before`` reads the table as
     it was before that batch; ``only`` restricts it to some buckets.
     """
+    buckets = table_buckets(spark, table_path)
     start = businesses.select(
         *BUSINESS_COLUMNS,
         F.lit(None).cast("string").alias("source_file"),
@@ -134,12 +146,12 @@ def upsert_business_stream(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = True,
-    buckets: int = UPSERT_BUCKETS,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Merge a stream of delivered business lines into the business table.
 
-    The table is split into ``buckets`` hash buckets of business_id, each
-    kept as versions ``data/bucket=<k>/v=<batch id>``. Batch n merges its
+    The table is split into hash buckets of business_id (``buckets``, fixed
+    when the table is created; see ``table_buckets``), each kept as versions ``data/bucket=<k>/v=<batch id>``. Batch n merges its
     valid lines into the current rows of only the buckets they touch and
     writes those buckets as version n, so a batch costs the size of the
     buckets it changes, not of the table. The batch's touched buckets are
@@ -151,6 +163,7 @@ def upsert_business_stream(
     version folders, so replays change nothing.
     """
     spark = lines.sparkSession
+    buckets = table_buckets(spark, table_path, buckets)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed(batch, "businesses").persist()
@@ -165,22 +178,25 @@ def upsert_business_stream(
             touched = sorted(r["bucket"] for r in valid.select("bucket").distinct().collect())
             if touched:
                 current = read_business_table(
-                    spark, table_path, businesses, before=batch_id, only=touched, buckets=buckets
+                    spark, table_path, businesses, before=batch_id, only=touched
                 )
                 merged = merge_business_versions(current, valid).withColumn(
                     "bucket", business_bucket(buckets)
                 )
                 (
                     merged.withColumn("v", F.lit(batch_id).cast("bigint"))
+                    .repartition(F.col("bucket"))
                     .write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
                     .partitionBy("bucket", "v")
                     .parquet(f"{table_path}/data")
                 )
+            # The manifest is written last: a batch that stops before this
+            # point leaves versions no reader looks at, and its rerun replaces them.
+            valid.select("bucket").distinct().write.mode("overwrite").parquet(
+                f"{table_path}/manifest/{BATCH_PREFIX}{batch_id}"
+            )
             valid.unpersist()
-            spark.createDataFrame([(b,) for b in touched], "bucket int").write.mode(
-                "overwrite"
-            ).parquet(f"{table_path}/manifest/{BATCH_PREFIX}{batch_id}")
         finally:
             parsed.unpersist()
 

@@ -71,7 +71,7 @@ def test_business_upsert_stream_is_order_independent(spark, tmp_path):
         buckets=4,
     )
     q.awaitTermination()
-    table = ingest.read_business_table(spark, f"{out}/table", base, buckets=4)
+    table = ingest.read_business_table(spark, f"{out}/table", base)
     assert {r.business_id: r.name for r in table.collect()} == {"b1": "Newest", "b2": "Added"}
 
 
@@ -97,7 +97,7 @@ def test_business_upsert_stream_rewrites_only_touched_buckets(spark, tmp_path):
                                 ("businesses/b.tsv", 3, "new\tNew\t\t\t\t\t\t\t\t\t")], FEED_LINE_SCHEMA)
     run()
     run()
-    table = {r.business_id: r.name for r in ingest.read_business_table(spark, f"{out}/table", base, buckets=8).collect()}
+    table = {r.business_id: r.name for r in ingest.read_business_table(spark, f"{out}/table", base).collect()}
     assert len(table) == 41
     assert table["b07"] == "Second" and table["new"] == "New" and table["b08"] == "Old"
 
