@@ -121,23 +121,25 @@ def friendship_pagerank(
     damping: float = 0.85,
     tol: float = 2e-6,
     max_iter: int = 300,
-    check_every: int = 4,
+    rounds_per_job: int = 4,
 ) -> DataFrame:
     """(node, rank): stationary PageRank of the directed multigraph.
 
     Repeated edges carry their multiplicity, self-loops count, and the rank of
-    nodes without outgoing edges is spread evenly over all nodes. Iterates
-    until no rank changes by more than ``tol`` of its value between two
-    rounds, which leaves each rank within about 6 * tol of the fixed point,
-    relative.
-
-    The weighted edges are hash-partitioned by source once, and each rank
-    vector is partitioned the same way, so a round shuffles only the
-    per-destination sums. The dangling mass enters each round as a scalar
-    subquery of the same plan, so a round is one join, one keyed sum and a
-    reliable checkpoint of the new ranks, which keeps the plan one round deep
-    and bounds what a lost executor makes Spark redo. Convergence is tested
-    every ``check_every`` rounds.
+    nodes without outgoing edges is spread evenly over all nodes.
+
+    The ranks are found as the solution of x = d * M x + (1 - d) / N, where
+    M holds the edge weights and nodes without outgoing edges have no
+    column, normalised to sum 1 at the end; that is exactly PageRank with
+    the dangling rank spread evenly (Langville and Meyer, "Deeper Inside
+    PageRank", 2004). A round therefore needs no global sum, and reads the
+    previous vector once, so ``rounds_per_job`` rounds run as one Spark job
+    before a reliable checkpoint cuts the lineage; a lost executor costs at
+    most that many rounds. The weighted edges and the node list are
+    hash-partitioned by node once, so a round shuffles only the
+    per-destination sums. Rounds stop when no value changed by more than
+    ``tol`` of itself across the last job, which leaves each rank within
+    about 6 * tol of the fixed point, relative.
     """
     spark = edges.sparkSession
     workspace_root(spark)
@@ -154,50 +156,40 @@ def friendship_pagerank(
         .repartition(parts, "node")
         .checkpoint()
     )
-    has_out = outdeg.select(F.col("src_user_id").alias("node"), F.lit(True).alias("has_out"))
-    nodes = (
-        _all_nodes(edges)
-        .join(has_out, "node", "left")
-        .select("node", F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out"))
-        .repartition(parts, "node")
-        .checkpoint()
-    )
+    nodes = _all_nodes(edges).repartition(parts, "node").checkpoint()
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    base = (1.0 - damping) / n_nodes
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n_nodes).alias("rank")).checkpoint()
-    for i in range(1, max_iter + 1):
+    base = F.lit((1.0 - damping) / n_nodes)
+
+    def step(x: DataFrame) -> DataFrame:
         inflow = (
-            weighted.join(ranks.select("node", "rank"), "node")
+            weighted.join(x, "node")
             .groupBy("dst")
-            .agg(F.sum(F.col("w") * F.col("rank")).alias("inflow"))
+            .agg(F.sum(F.col("w") * F.col("x")).alias("s"))
             .withColumnRenamed("dst", "node")
         )
-        dangling = ranks.where(~F.col("has_out")).agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0))
-        ).scalar()
-        new = (
-            ranks.withColumnRenamed("rank", "old")
-            .join(inflow, "node", "left")
-            .select(
-                "node",
-                "has_out",
-                "old",
-                (
-                    F.lit(base)
-                    + F.lit(damping)
-                    * (F.coalesce(F.col("inflow"), F.lit(0.0)) + dangling / F.lit(float(n_nodes)))
-                ).alias("rank"),
-            )
-            .checkpoint()
+        return nodes.join(inflow, "node", "left").select(
+            "node", (base + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("x")
         )
-        ranks = new.select("node", "has_out", "rank")
-        if i % check_every == 0:
-            delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-            if delta is not None and delta < tol:
-                break
-    return ranks.select("node", "rank")
+
+    x = nodes.select("node", F.lit(1.0 / n_nodes).alias("x")).checkpoint()
+    done = 0
+    while done < max_iter:
+        previous = x
+        for _ in range(rounds_per_job):
+            x = step(x)
+        x = x.checkpoint()
+        done += rounds_per_job
+        change = (
+            x.join(previous.withColumnRenamed("x", "old"), "node")
+            .agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x")))
+            .first()[0]
+        )
+        if change is not None and change < tol:
+            break
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 # ---------------------------------------------------------------------------

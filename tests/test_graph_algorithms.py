@@ -158,3 +158,26 @@ def test_components_on_awkward_shapes(spark, edges):
                     stack.append(y)
         assert comp == min(seen)
     assert set(got) == set(adj)
+
+
+def test_pagerank_on_stored_graph_within_bound(spark, sf001):
+    import numpy as np
+
+    from revlens.sources import load_table
+
+    edges = load_table(spark, sf001, "friendships")
+    pairs = [(r.src_user_id, r.dst_user_id) for r in edges.collect()]
+    nodes = sorted({x for p in pairs for x in p})
+    idx = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    src = np.array([idx[a] for a, _ in pairs])
+    dst = np.array([idx[b] for _, b in pairs])
+    out = np.bincount(src, minlength=n).astype(float)
+    p = np.full(n, 1.0 / n)
+    for _ in range(400):
+        flow = np.bincount(dst, weights=p[src] / out[src], minlength=n)
+        p = 0.15 / n + 0.85 * (flow + p[out == 0].sum() / n)
+    got = {r.node: r.rank for r in ga.friendship_pagerank(edges).collect()}
+    assert len(got) == n
+    worst = max(abs(got[v] - p[idx[v]]) / p[idx[v]] for v in nodes)
+    assert worst < 1e-4
