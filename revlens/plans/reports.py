@@ -10,6 +10,7 @@ from revlens.operators import graph as graph_ops
 from revlens.operators import joins, reports
 from revlens.operators import reviews as review_ops
 from revlens.operators.topk import top_k
+from revlens.sources import row_counts as table_row_counts
 from revlens.sources import (
     load_table,
     register_views,
@@ -86,13 +87,9 @@ def register_views_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the business, review and friendship tables."""
-    parts = [
-        load_table(spark, data_dir, t).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(t).alias("table_name"), "n_rows"
-        )
-        for t in ("businesses", "reviews", "friendships")
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return table_row_counts(
+        {t: load_table(spark, data_dir, t) for t in ("businesses", "reviews", "friendships")}
+    )
 
 
 def join_and_top_reviewers_export(spark: SparkSession, data_dir: str) -> DataFrame:

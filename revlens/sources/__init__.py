@@ -1,6 +1,12 @@
 """Table readers, delimited-file readers, writers, SQL views and the workspace."""
 
-from revlens.sources.catalog import VIEW_NAMES, register_views, sql_over_views, view_row_counts
+from revlens.sources.catalog import (
+    VIEW_NAMES,
+    register_views,
+    row_counts,
+    sql_over_views,
+    view_row_counts,
+)
 from revlens.sources.sinks import append_table, write_csv, write_table, write_tsv
 from revlens.sources.tables import (
     drop_header_rows,
@@ -29,6 +35,7 @@ __all__ = [
     "read_reviews",
     "register_views",
     "rename_columns",
+    "row_counts",
     "run_folder",
     "sql_over_views",
     "table_path",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # View names and the table each one shows. The first three are the names the
 # project's own SQL queries use; the last two are the tables' own names.
@@ -39,3 +40,15 @@ def sql_over_views(spark: SparkSession, tables: Mapping[str, DataFrame], query:
     """Register the views of ``tables`` and run ``query`` against them."""
     register_views(tables)
     return spark.sql(query)
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, n_rows) for each named table; an empty table gives 0."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+        for name, df in tables.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -279,3 +279,18 @@ def test_sql_over_the_original_view_names(spark, tiny):
 def test_preview_is_ordered(tiny):
     got = [r.review_id for r in jo.business_reviews_preview(tiny["b"], tiny["r"], n=3).collect()]
     assert got == ["r1", "r2", "r3"]
+
+
+def test_parquet_and_csv_round_trips(spark, tiny, tmp_path):
+    from revlens.sources import row_counts, write_table
+
+    path = str(tmp_path / "businesses")
+    write_table(tiny["b"], path)
+    assert rows(spark.read.parquet(path)) == rows(tiny["b"])
+    quoted = spark.createDataFrame([("b1", 'A "x" B', "Tempe, AZ")], "business_id string, name string, city string")
+    out = str(tmp_path / "quoted")
+    write_csv(quoted, out)
+    back = spark.read.option("header", True).option("escape", '"').csv(out)
+    assert rows(back) == [("b1", 'A "x" B', "Tempe, AZ")]
+    counts = dict(rows(row_counts({"businesses": tiny["b"], "empty": tiny["b"].limit(0)})))
+    assert counts == {"businesses": 5, "empty": 0}
