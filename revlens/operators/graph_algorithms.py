@@ -135,9 +135,11 @@ def friendship_pagerank(
     PageRank", 2004). A round therefore needs no global sum, and reads the
     previous vector once, so ``rounds_per_job`` rounds run as one Spark job
     before a reliable checkpoint cuts the lineage; a lost executor costs at
-    most that many rounds. The weighted edges and the node list are
-    hash-partitioned by node once, so a round shuffles only the
-    per-destination sums. Rounds stop when no value changed by more than
+    most that many rounds. The weighted edges are hash-partitioned once by
+    (source, salt): a source with more distinct targets than one partition's
+    share has its edges split into hash buckets of the target and its value
+    repeated per bucket, so the user who is the source of a tenth of all
+    edges is spread over many tasks. Rounds stop when no value changed by more than
     ``tol`` of itself across the last job, which leaves each rank within
     about 6 * tol of the fixed point, relative.
     """
@@ -145,35 +147,54 @@ def friendship_pagerank(
     workspace_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = edges.groupBy("src_user_id", "dst_user_id").agg(F.count(F.lit(1)).alias("mult"))
-    outdeg = pairs.groupBy("src_user_id").agg(F.sum("mult").alias("outdeg"))
+    outdeg = pairs.groupBy("src_user_id").agg(
+        F.sum("mult").alias("outdeg"), F.count(F.lit(1)).alias("fanout")
+    ).checkpoint()
+    # A source whose distinct targets exceed one partition's share is split
+    # into hash buckets of its targets; at most `parts` sources qualify.
+    share = max(1, -(-(outdeg.agg(F.sum("fanout")).first()[0] or 0) // parts))
+    salts = outdeg.where(F.col("fanout") > share).select(
+        F.col("src_user_id").alias("node"),
+        F.ceil(F.col("fanout") / F.lit(share)).cast("int").alias("s"),
+    ).checkpoint()
     weighted = (
         pairs.join(outdeg, "src_user_id")
+        .join(F.broadcast(salts.withColumnRenamed("node", "src_user_id")), "src_user_id", "left")
         .select(
             F.col("src_user_id").alias("node"),
+            F.pmod(F.xxhash64("dst_user_id"), F.coalesce(F.col("s"), F.lit(1))).cast("int").alias("salt"),
             F.col("dst_user_id").alias("dst"),
             (F.col("mult") / F.col("outdeg")).alias("w"),
         )
+        .repartition(parts, "node", "salt")
+        .checkpoint()
+    )
+    # Every node with its bucket count (1 unless it is a split source).
+    nodes = (
+        _all_nodes(edges)
+        .join(F.broadcast(salts), "node", "left")
+        .select("node", F.coalesce(F.col("s"), F.lit(1)).alias("s"))
         .repartition(parts, "node")
         .checkpoint()
     )
-    nodes = _all_nodes(edges).repartition(parts, "node").checkpoint()
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     base = F.lit((1.0 - damping) / n_nodes)
 
     def step(x: DataFrame) -> DataFrame:
+        spread = x.select("node", "x", F.explode(F.sequence(F.lit(0), F.col("s") - 1)).alias("salt"))
         inflow = (
-            weighted.join(x, "node")
+            weighted.join(spread, ["node", "salt"])
             .groupBy("dst")
-            .agg(F.sum(F.col("w") * F.col("x")).alias("s"))
+            .agg(F.sum(F.col("w") * F.col("x")).alias("inflow"))
             .withColumnRenamed("dst", "node")
         )
         return nodes.join(inflow, "node", "left").select(
-            "node", (base + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("x")
+            "node", "s", (base + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("x")
         )
 
-    x = nodes.select("node", F.lit(1.0 / n_nodes).alias("x")).checkpoint()
+    x = nodes.select("node", "s", F.lit(1.0 / n_nodes).alias("x")).checkpoint()
     done = 0
     while done < max_iter:
         previous = x
@@ -182,7 +203,7 @@ def friendship_pagerank(
         x = x.checkpoint()
         done += rounds_per_job
         change = (
-            x.join(previous.withColumnRenamed("x", "old"), "node")
+            x.join(previous.select("node", F.col("x").alias("old")), "node")
             .agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x")))
             .first()[0]
         )
