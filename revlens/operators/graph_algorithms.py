@@ -56,6 +56,8 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("u"), F.col("v")).unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
     m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
     larger = both.where(F.col("v") > F.col("u"))
+    # A star centre has every node of its component as a larger neighbour, so
+    # this join meets hot keys; adaptive execution splits their partitions.
     return larger.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
