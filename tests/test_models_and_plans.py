@@ -137,3 +137,17 @@ def test_degree_sequence_positions_match_sorted_degrees_at_sf001(spark, sf001):
     FROM ({NODE_DEGREES_SQL})
     """
     assert got == sorted(duckdb_rows(sql, sf001))
+
+
+def test_hot_key_join_matches_plain_join(spark):
+    from revlens.operators.skew import hot_keys, join_isolating_hot_keys
+
+    # Invented rows: key "h" holds most of them; null and unmatched keys included.
+    big = spark.createDataFrame(
+        [("h", i) for i in range(60)] + [("a", 1), ("b", 2), (None, 3), ("zz", 4)], "k string, v int"
+    )
+    small = spark.createDataFrame([("h", "H"), ("a", "A"), ("b", "B"), (None, "N")], "k string, w string")
+    assert hot_keys(big, "k", parts=8) == ["h"]
+    got = sorted(tuple(r) for r in join_isolating_hot_keys(big, small, "k").collect())
+    want = sorted(tuple(r) for r in big.join(small, "k").collect())
+    assert got == want and len(got) == 62
