@@ -3,20 +3,22 @@
 * Connected components: the alternating large-star / small-star rounds of
   Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014),
   which finish in O(log^2 n) rounds whatever the graph's diameter.
-* PageRank: power iteration of joins and aggregates with an explicit
-  dangling-mass term.
+* PageRank: power iteration of the normalised linear system (Langville and
+  Meyer, "Deeper Inside PageRank", 2004), several rounds per Spark job, with
+  the edges of very large sources split into hash buckets of the target.
 * Triangles: edges are oriented from the lower to the higher node in
   (degree, id) order, which bounds every node's out-neighbourhood by
   sqrt(2E) (Suri and Vassilvitskii, "Counting Triangles and the Curse of the
   Last Reducer", WWW 2011); each oriented edge then intersects the two
   out-neighbour lists, so hubs never meet as the centre of a wedge.
-* Two-hop reach and friends' shared businesses are joins over distinct
-  edges, with the hub-facing side chosen so the larger list is never
-  expanded.
-
-Iterative algorithms cut their lineage every round with reliable
-checkpoints written to the session's checkpoint directory, so a lost
-executor recomputes at most one round.
+* Two-hop reach joins distinct edges with a hub's out-edges split into hash
+  buckets; friends' shared businesses expand, per edge, the endpoint with
+  fewer businesses, so the larger list is never multiplied.
+
+Iterative algorithms cut their lineage with reliable checkpoints written to
+the session's checkpoint directory (every round for components, every few
+rounds for PageRank), so a lost executor recomputes little work. Derived
+tables used by several steps are written once as checkpoints too.
 """
 
 from __future__ import annotations

@@ -40,11 +40,6 @@ from revlens.schemas import REVIEW_COLUMNS
 # --------------------------------------------------------------------------
 
 
-def with_lengths(reviews: DataFrame, text_col: str = "review_text") -> DataFrame:
-    """Add ``n_bytes``, the decoded body length (0 for empty, null when undecodable)."""
-    return reviews.withColumn("n_bytes", body_byte_length(text_col))
-
-
 def decode_reviews(reviews: DataFrame) -> DataFrame:
     """Each review with its decoded ``text``, ``n_bytes`` and ``n_chars``."""
     return reviews.select(
