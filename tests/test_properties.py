@@ -48,3 +48,27 @@ def test_review_count_laws(spark, rows):
     assert sorted(tuple(r) for r in ro.user_review_profile(df.repartition(4)).collect()) == profile
     (r,) = ro.activity_length_correlation(df).collect()
     assert r.r is None or -1.0 <= r.r <= 1.0
+
+
+# Field text with the characters that need CSV quoting; generated for the test.
+field_text = st.text(alphabet=st.sampled_from(list('ab "\t,é;x')), min_size=1, max_size=8)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(field_text, field_text), min_size=1, max_size=10))
+def test_delimited_split_round_trips_csv_quoting(spark, rows):
+    import csv
+    import io
+
+    from pyspark.sql import functions as F
+
+    from revlens.functions import split_delimited
+
+    lines = []
+    for row in rows:
+        buf = io.StringIO()
+        csv.writer(buf, delimiter="\t", quotechar='"', lineterminator="").writerow(row)
+        lines.append((buf.getvalue(),))
+    df = spark.createDataFrame(lines, "line string")
+    got = [tuple(r.f) for r in df.select(split_delimited(F.col("line"), "\t").alias("f")).collect()]
+    assert got == [tuple(r) for r in rows]
