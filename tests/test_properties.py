@@ -72,3 +72,33 @@ def test_delimited_split_round_trips_csv_quoting(spark, rows):
     df = spark.createDataFrame(lines, "line string")
     got = [tuple(r.f) for r in df.select(split_delimited(F.col("line"), "\t").alias("f")).collect()]
     assert got == [tuple(r) for r in rows]
+
+
+# Number-like field values, valid and not, generated for the test.
+number_text = st.one_of(
+    st.from_regex(r"[+-]?[0-9]{1,4}(\.[0-9]{0,3})?", fullmatch=True),
+    st.sampled_from(["", ".5", "1.", "four", "4,5", "yesterday", "1e5", "--1", "NaN", " 1"]),
+)
+
+
+def _is_decimal(text: str) -> bool:
+    import re
+
+    return text == "" or re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", text) is not None
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(number_text, min_size=1, max_size=12))
+def test_review_date_validity_matches_plain_decimal_rule(spark, values):
+    from revlens.operators import feeds
+    from revlens.schemas import FEED_LINE_SCHEMA
+
+    lines = [("reviews/x.tsv", i + 2, f"r{i}\tu\tb\t\t{v}") for i, v in enumerate(values)]
+    parsed = feeds.parse_feed(spark.createDataFrame(lines, FEED_LINE_SCHEMA), "reviews")
+    got = {r.line_no: r.reason for r in parsed.collect()}
+    for i, v in enumerate(values):
+        assert (got[i + 2] is None) == _is_decimal(v), v
+    dates = {r.line_no: r.review_date for r in feeds.valid_feed_rows(parsed, "reviews").collect()}
+    for i, v in enumerate(values):
+        if _is_decimal(v):
+            assert dates[i + 2] == (float(v) if v else None)
