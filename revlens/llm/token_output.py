@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -24,8 +25,8 @@ from revlens.llm.tables import documents, saved
 
 #: Token ids in a block, unless one document has more.
 BLOCK_IDS = 2 << 20
-#: Pieces of text whose ids a worker remembers before it starts anew.
-REMEMBERED = 500_000
+#: Most pieces of text whose ids a worker remembers; the first ones seen hold nearly all common words.
+REMEMBERED = 700_000
 
 
 class EliasFano:
@@ -66,11 +67,13 @@ class EliasFano:
         return ((ones - np.arange(self.n)) << self.low_bits) + low
 
 
-def encoder(tokenizer_json: str, end_id: int, spaced: bool) -> tuple[Callable[[pa.Array], tuple[list[bytes], int]], int]:
+@cache
+def encoder(tokenizer_json: str, end_id: int, spaced: bool) -> tuple[Callable[[pa.Array], list[bytes]], int]:
     """A function from texts to their ids as bytes, each closed by ``end_id``, and an id's width in bytes.
 
-    ``spaced`` says that the tokenizer drops white space and never joins what it separates.
-    Then ids are looked up by piece of text, and each different piece is encoded once.
+    ``spaced`` says that the tokenizer drops white space, keeps words and punctuation apart and
+    never joins what it separates. Then ids are looked up by piece of text, and each different
+    piece is encoded once.
     """
     from tokenizers import Tokenizer
 
@@ -80,21 +83,34 @@ def encoder(tokenizer_json: str, end_id: int, spaced: bool) -> tuple[Callable[[p
     kind = f"<u{width}"
     end = np.array([end_id], dtype=kind).tobytes()
     known: dict[str, bytes] = {"": b""}
+    lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("AZ") == "az"
 
     def ids_of(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=kind).tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, dtype=kind).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    known |= dict(zip(".,", ids_of([".", ","])))
+
+    def core_and_stop(piece: str) -> tuple[str, str]:
+        """A piece without a full stop or comma behind a word, which is a token of its own."""
+        stop = piece[-1] if piece[-1] in ".," and piece[-2:-1].isalnum() else ""
+        core = piece[: len(piece) - len(stop)]
+        return core.lower() if lower and core.isascii() else core, stop
 
     def encode(texts: pa.Array) -> list[bytes]:
         texts = [t or "" for t in texts.to_pylist()]
         if not spaced:
             return [ids + end for ids in ids_of(texts)]
         pieces = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(known) > REMEMBERED:
-            known.clear()
-            known[""] = b""
-        new = list(set(chain.from_iterable(pieces)).difference(known))
-        known.update(zip(new, ids_of(new)))
-        return [b"".join(map(known.__getitem__, p)) + end for p in pieces]
+        new = {p: core_and_stop(p) for p in set(chain.from_iterable(pieces)).difference(known)}
+        cores = list({core for core, _ in new.values()}.difference(known))
+        found = dict(zip(cores, ids_of(cores)))
+        found |= {p: (found.get(core) or known[core]) + known[stop] for p, (core, stop) in new.items()}
+        if len(known) < REMEMBERED:
+            known.update(found)
+            found = known
+        else:
+            found = {p: found[p] if p in found else known[p] for p in set(chain.from_iterable(pieces))}
+        return [b"".join(map(found.__getitem__, p)) + end for p in pieces]
 
     return encode, width
 
