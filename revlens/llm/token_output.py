@@ -104,7 +104,7 @@ def encoder(tokenizer_json: str, end_id: int, spaced: bool) -> tuple[Callable[[p
         new = {p: core_and_stop(p) for p in set(chain.from_iterable(pieces)).difference(known)}
         cores = list({core for core, _ in new.values()}.difference(known))
         found = dict(zip(cores, ids_of(cores)))
-        found |= {p: (found.get(core) or known[core]) + known[stop] for p, (core, stop) in new.items()}
+        found |= {p: (found[core] if core in found else known[core]) + known[stop] for p, (core, stop) in new.items()}
         if len(known) < REMEMBERED:
             known.update(found)
             found = known
