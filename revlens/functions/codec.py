@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from revlens.functions._util import col
 
 # Standard base64 alphabet with up to two '=' characters of padding at the end.
-BASE64_ALPHABET_PATTERN = "^[A-Za-z0-9+/]*={0,2}$"
+BASE64_ALPHABET_PATTERN = "^[A-Za-z0-9+/]*={0,2}\\z"
 
 
 def is_strict_base64(c: str | Column) -> Column:

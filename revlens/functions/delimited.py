@@ -4,8 +4,8 @@ A field wrapped in double quotes may contain the separator and doubled quotes;
 the wrapping quotes are removed and ``""`` becomes ``"``. Any other field is
 taken literally. Splitting is a single regular-expression scan per line that
 runs inside the JVM, so it scales with the number of lines like any column
-expression. The quoted-field pattern is written in the unrolled form
-``"[^"]*(?:""[^"]*)*"`` so that long fields do not deepen the regex stack.
+expression. The quoted-field pattern never gives back what it has read (``*+``), so that fields
+with many doubled quotes do not deepen the regex stack.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ def strip_carriage_return(c: str | Column) -> Column:
 def field_pattern(sep: str) -> str:
     """Regex matching one separator followed by one field (group 1)."""
     s = re.escape(sep)
-    return rf'{s}("[^"]*(?:""[^"]*)*"(?={s}|\z)|[^{s}]*)'
+    return rf'{s}("[^"]*+(?:""[^"]*+)*+"(?={s}|\z)|[^{s}]*)'
 
 
 def _unquote(f: Column) -> Column:

@@ -9,6 +9,8 @@ with accuracy A the rank error is at most 1/A of the row count.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,14 @@ def approx_distinct_users(reviews: DataFrame, rsd: float = DISTINCT_RSD) -> Data
 def approx_distinct_reviewers_per_business(
     reviews: DataFrame, rsd: float = DISTINCT_RSD
 ) -> DataFrame:
-    """(business_id, n_users_est): estimated distinct reviewers of each business."""
+    """(business_id, n_users_est): estimated distinct reviewers of each business.
+
+    The sketches start small and grow with what they have seen, which suits the
+    many businesses with a few reviews.
+    """
+    bits = max(4, math.ceil(2 * math.log2(1.04 / rsd)))
     return reviews.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("n_users_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits)).cast("bigint").alias("n_users_est")
     )
 
 

@@ -24,9 +24,9 @@ from revlens.schemas import (
 )
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A plain integer: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Columns that must be numbers when present, per kind, with their type.
 NUMERIC_FIELDS = {

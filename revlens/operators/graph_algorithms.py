@@ -56,10 +56,11 @@ def _all_nodes(edges: DataFrame) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     """Each node links its larger neighbours to the smallest id among itself and its neighbours."""
     both = e.select(F.col("u"), F.col("v")).unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    larger = both.where(F.col("v") > F.col("u"))
     # A star centre has every node of its component as a larger neighbour, so
-    # this join meets hot keys; adaptive execution splits their partitions.
+    # this join meets hot keys. Adaptive execution splits their partitions, but
+    # only if neither side is an aggregate, so the minima are written first.
+    m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")).checkpoint()
+    larger = both.where(F.col("v") > F.col("u"))
     return larger.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
@@ -213,6 +214,8 @@ def friendship_pagerank(
         )
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} rounds")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
@@ -231,7 +234,8 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     workspace_root(edges.sparkSession)
     simple = _undirected_simple(edges).checkpoint()
     ends = simple.select(F.explode(F.array("a", "b")).alias("node"))
-    deg = ends.groupBy("node").agg(F.count(F.lit(1)).alias("deg"))
+    # Joins with a hub can only be split if no side is an aggregate.
+    deg = ends.groupBy("node").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
     # Orient every edge from the lower to the higher node in (degree, id) order.
     with_deg = (
         simple.join(deg.withColumnRenamed("node", "a").withColumnRenamed("deg", "da"), "a")
@@ -243,7 +247,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("y"),
     ).checkpoint()
     # Out-neighbour lists are bounded by sqrt(2E) under this orientation.
-    out_lists = oriented.groupBy("x").agg(F.collect_set("y").alias("nx"))
+    out_lists = oriented.groupBy("x").agg(F.collect_set("y").alias("nx")).checkpoint()
     edge_lists = oriented.join(out_lists, "x").join(
         out_lists.withColumnRenamed("x", "y").withColumnRenamed("nx", "ny"), "y"
     )
@@ -273,17 +277,15 @@ FROM n LEFT JOIN c ON n.node = c.node GROUP BY n.node
 # ---------------------------------------------------------------------------
 
 
-def two_hop_reach(edges: DataFrame, bucket_rows: int = 256) -> DataFrame:
+def two_hop_reach(edges: DataFrame) -> DataFrame:
     """(node, n_one_hop, n_two_hop) for every source node; itself excluded.
 
-    The two-step paths u -> v -> w come from joining edges into v with edges
-    out of v. A hub with many incoming and outgoing edges would produce all
-    of its paths in one join task, so every node's outgoing edges are split
-    into ceil(out-degree / ``bucket_rows``) hash buckets and its incoming
-    edges are repeated once per bucket. Ordinary nodes keep one bucket; a hub
-    is joined by many tasks, and the extra incoming rows are a
-    1 / ``bucket_rows`` fraction of the paths they help build. The distinct
-    edges feed five steps and are written once as a checkpoint.
+    Most users reach others mainly through one friend with a long list. All
+    users on the list of a user's widest friend are reached, so they are
+    counted by its length; only users reached otherwise are paired up and
+    checked against that list. A hub's list is thus not repeated for each of
+    its followers. The degrees are written first, so that adaptive execution
+    can split the joins at hubs.
     """
     workspace_root(edges.sparkSession)
     d = (
@@ -291,37 +293,32 @@ def two_hop_reach(edges: DataFrame, bucket_rows: int = 256) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    one = d.where(F.col("u") != F.col("v"))
-    buckets = (
-        d.groupBy("u")
-        .agg(F.count(F.lit(1)).alias("k"))
-        .select(F.col("u").alias("v"), F.ceil(F.col("k") / F.lit(bucket_rows)).cast("int").alias("s"))
-    )
-    outgoing = (
-        d.select(F.col("u").alias("v"), F.col("v").alias("w"))
-        .join(buckets, "v")
-        .select("v", "w", F.pmod(F.xxhash64("w"), F.col("s")).cast("int").alias("b"))
-    )
-    incoming = d.join(buckets, "v").select(
-        "u", "v", F.explode(F.sequence(F.lit(0), F.col("s") - 1)).alias("b")
+    degrees = d.groupBy("u").agg(F.count(F.lit(1)).alias("k")).select(F.col("u").alias("v"), "k").checkpoint()
+    friends = d.join(degrees, "v", "left").select("u", "v", F.coalesce("k", F.lit(0)).alias("k"))
+    widest = friends.groupBy("u").agg(
+        F.max(F.struct("k", "v")).alias("m"),
+        F.count(F.when(F.col("u") != F.col("v"), 1)).alias("n_one_hop"),
+    ).select("u", F.col("m.v").alias("m"), F.col("m.k").alias("k"), "n_one_hop").checkpoint()
+
+    others = d.join(widest.select("u", "m"), "u").where(F.col("v") != F.col("m"))
+    further = others.select("u", "m", "v").join(d.select(F.col("u").alias("v"), F.col("v").alias("w")), "v")
+    reached = (
+        d.join(widest.select("u", "m"), "u").select("u", "m", F.col("v").alias("w"))
+        .unionByName(further.select("u", "m", "w"))
+        .where(F.col("u") != F.col("w"))
+        .distinct()
     )
-    # The join's inputs are small next to its output; an explicit partition
-    # count keeps adaptive execution from merging them into a few tasks.
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    outgoing = outgoing.repartition(parts, "v", "b")
-    incoming = incoming.repartition(parts, "v", "b")
-    two = incoming.join(outgoing, ["v", "b"]).select("u", F.col("w").alias("v"))
-    reach = one.unionByName(two).where(F.col("u") != F.col("v")).distinct()
-    n_one = one.groupBy("u").agg(F.count(F.lit(1)).alias("n_one_hop"))
-    n_two = reach.groupBy("u").agg(F.count(F.lit(1)).alias("n_two_hop"))
-    sources = d.select("u").distinct()
+    listed = d.select(F.col("u").alias("m"), F.col("v").alias("w"))
+    beside = reached.join(listed, ["m", "w"], "left_anti").groupBy("u").agg(F.count(F.lit(1)).alias("beside"))
+    # A user on the widest friend's list doesn't count for itself.
+    itself = widest.select("u", "m").join(listed.withColumnRenamed("w", "u"), ["m", "u"], "left_semi")
     return (
-        sources.join(n_one, "u", "left")
-        .join(n_two, "u", "left")
+        widest.join(beside, "u", "left")
+        .join(itself.select("u", F.lit(1).alias("itself")), "u", "left")
         .select(
             F.col("u").alias("node"),
-            F.coalesce(F.col("n_one_hop"), F.lit(0)).cast("bigint").alias("n_one_hop"),
-            F.coalesce(F.col("n_two_hop"), F.lit(0)).cast("bigint").alias("n_two_hop"),
+            "n_one_hop",
+            (F.col("k") + F.coalesce("beside", F.lit(0)) - F.coalesce("itself", F.lit(0))).alias("n_two_hop"),
         )
     )
 
@@ -347,7 +344,8 @@ def friends_shared_businesses(edges: DataFrame, reviews: DataFrame) -> DataFrame
     """
     workspace_root(edges.sparkSession)
     visits = reviews.select(F.col("user_id").alias("user"), "business_id").distinct().checkpoint()
-    n_visits = visits.groupBy("user").agg(F.count(F.lit(1)).alias("nb"))
+    # Written first, so that joins can split the edges of a very active user.
+    n_visits = visits.groupBy("user").agg(F.count(F.lit(1)).alias("nb")).checkpoint()
     e = (
         edges.where(F.col("src_user_id") != F.col("dst_user_id"))
         .select("src_user_id", "dst_user_id")

@@ -13,13 +13,14 @@ import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import body_byte_length, category_tokens
 from revlens.operators.businesses import business_geo_check, city_key
+from revlens.sources.workspace import workspace_root
 
 
 def _unit_vector(lat: str = "latitude", lon: str = "longitude"):
@@ -97,6 +98,10 @@ def business_features(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+#: Length of the hashed vector of labels and cities.
+HASHED_FEATURES = 1 << 16
+
+
 def held_out(business_id: str = "business_id", percent: int = 20):
     """Deterministic split: a business is held out when its id hashes into the first ``percent``."""
     return F.pmod(F.xxhash64(F.col(business_id)), F.lit(100)) < F.lit(percent)
@@ -107,23 +112,22 @@ def star_rating_model(
 ) -> DataFrame:
     """(business_id, stars, predicted_stars, abs_error) for held-out businesses.
 
-    A ridge regression on multi-hot category labels, one-hot city, log review
-    count and mean review length is fitted on the businesses outside the
+    A ridge regression on category labels and city, both hashed so that no
+    vocabulary is gathered or cut, log review count and mean review length is
+    fitted on the businesses outside the
     held-out hash range that have listed stars, then scores the held-out
     ones. Predictions are clipped to the 1-5 star range.
     """
-    feats = business_features(businesses, reviews)
+    workspace_root(businesses.sparkSession)
+    tokens = F.concat("labels", F.array(F.concat(F.lit("city: "), "city_key")))
+    feats = business_features(businesses, reviews).withColumn("tokens", tokens).checkpoint()
     test_flag = held_out(percent=test_percent)
     train = feats.where(~test_flag & F.col("stars").isNotNull())
     test = feats.where(test_flag & F.col("stars").isNotNull())
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="labels", outputCol="label_vec", minDF=2.0),
-            StringIndexer(inputCol="city_key", outputCol="city_idx", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["city_idx"], outputCols=["city_vec"], handleInvalid="keep"),
-            VectorAssembler(
-                inputCols=["label_vec", "city_vec", "log_reviews", "avg_kbytes"], outputCol="features"
-            ),
+            HashingTF(inputCol="tokens", outputCol="token_vec", numFeatures=HASHED_FEATURES),
+            VectorAssembler(inputCols=["token_vec", "log_reviews", "avg_kbytes"], outputCol="features"),
             LinearRegression(
                 featuresCol="features", labelCol="stars", predictionCol="raw", regParam=reg,
                 elasticNetParam=0.0,

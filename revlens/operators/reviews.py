@@ -219,6 +219,12 @@ FROM reviews GROUP BY user_id
 """
 
 
+REVIEW_LENGTH_PER_USER_CHARS_SQL = f"""
+SELECT user_id, CAST(coalesce(sum(length({SQL_BODY_TEXT})), 0) AS BIGINT) AS total_chars
+FROM reviews GROUP BY user_id
+"""
+
+
 def user_review_profile(
     reviews: DataFrame, unit: str = "bytes", truncate: bool = False
 ) -> DataFrame:

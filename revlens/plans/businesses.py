@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import businesses as ops
 from revlens.operators import joins
+from revlens.operators import ratings as rating_ops
 from revlens.sources import load_table, run_folder, write_table
 
 
@@ -102,3 +103,8 @@ def category_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_activity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of listed stars with review rows across businesses."""
     return joins.rating_activity_correlation(_b(spark, data_dir), _r(spark, data_dir))
+
+
+def business_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business's star rating month by month, next to its mean so far."""
+    return rating_ops.business_rating_trends(spark.read.parquet(f"{data_dir}/rated_reviews.parquet"))

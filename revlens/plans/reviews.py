@@ -73,6 +73,11 @@ def review_length_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.review_length_per_user(_reviews(spark, data_dir))
 
 
+def review_length_per_user_chars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total characters per user."""
+    return ops.review_length_per_user(_reviews(spark, data_dir), unit="chars")
+
+
 def user_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user review count, total bytes and mean bytes."""
     return ops.user_review_profile(_reviews(spark, data_dir))

@@ -4,11 +4,13 @@ Everything is placed under the cluster's checkpoint directory
 (``spark.checkpoint.dir``), which on a cluster is shared storage that every
 executor can reach. When a session has none (a laptop or a test), the
 session's warehouse directory is used and registered as the checkpoint
-directory, so ``DataFrame.checkpoint`` works too.
+directory, so ``DataFrame.checkpoint`` works too. On a cluster the setting is
+required, as other machines would not see a local folder.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -23,6 +25,8 @@ def workspace_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)

@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from revlens.operators.feeds import parse_feed, quarantined_lines, valid_feed_rows
 from revlens.schemas import BUSINESS_COLUMNS
 from revlens.sources.workspace import path_exists
+from revlens.streaming.tables import claim_table, stream_id
 
 BATCH_PREFIX = "batch_id="
 
@@ -36,18 +37,16 @@ def ingest_feed(
     ``table_path`` and invalid lines, with their reason, to
     ``quarantine_path``, both in the batch's own folder. The checkpoint
     records which input each batch covered, so a restart neither loses nor
-    repeats lines.
+    repeats lines. Streams with other checkpoints can feed the same table;
+    each has folders of its own.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed(batch, kind).persist()
         try:
-            valid_feed_rows(parsed, kind).write.mode("overwrite").parquet(
-                f"{table_path}/{BATCH_PREFIX}{batch_id}"
-            )
-            quarantined_lines(parsed).write.mode("overwrite").parquet(
-                f"{quarantine_path}/{BATCH_PREFIX}{batch_id}"
-            )
+            own = f"stream={stream_id(batch.sparkSession)}/{BATCH_PREFIX}{batch_id}"
+            valid_feed_rows(parsed, kind).write.mode("overwrite").parquet(f"{table_path}/{own}")
+            quarantined_lines(parsed).write.mode("overwrite").parquet(f"{quarantine_path}/{own}")
         finally:
             parsed.unpersist()
 
@@ -160,12 +159,14 @@ def upsert_business_stream(
     by (source_file, line_no), not by arrival, so the result does not depend
     on how lines were split into batches. A batch run again after a restart
     reads the table as it was before the batch and overwrites the same
-    version folders, so replays change nothing.
+    version folders, so replays change nothing. The table belongs to one
+    checkpoint; a stream with another one is refused.
     """
     spark = lines.sparkSession
     buckets = table_buckets(spark, table_path, buckets)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        claim_table(batch.sparkSession, table_path)
         parsed = parse_feed(batch, "businesses").persist()
         try:
             quarantined_lines(parsed).write.mode("overwrite").parquet(

@@ -6,9 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
+STREAM_COLUMN = "stream"
 
 
 def file_stream_path(path: str) -> str:
@@ -19,10 +20,35 @@ def file_stream_path(path: str) -> str:
     return path
 
 
+def stream_id(spark: SparkSession) -> str:
+    """Inside a micro-batch: the id that the query's checkpoint gives it, the same after restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def claim_table(spark: SparkSession, path: str) -> None:
+    """Inside a micro-batch: refuse a table that was written with another checkpoint.
+
+    Batches count from 0 in a new checkpoint, and running totals start anew,
+    so they must not mix with those of another one.
+    """
+    jvm, own = spark.sparkContext._jvm, stream_id(spark)
+    folder = jvm.org.apache.hadoop.fs.Path(f"{path}/_written_by")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    if any(name != own for name in names):
+        raise ValueError(f"{path} belongs to a stream with another checkpoint; use that one or a new table")
+    if not names:
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder, own))
+
+
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing each micro-batch to its own replaceable folder."""
+    """foreachBatch function writing each micro-batch to its own replaceable folder.
+
+    The table belongs to one checkpoint; a stream with another one is refused.
+    """
 
     def write(df: DataFrame, batch_id: int) -> None:
+        claim_table(df.sparkSession, path)
         df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
     return write
@@ -38,8 +64,9 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Rows of an append-only batch table, without the batch column."""
-    return read_batches(spark, path, schema).drop(BATCH_COLUMN)
+    """Rows of an append-only table, of all batches and streams, without their columns."""
+    fields = [*with_batch_schema(schema).fields, StructField(STREAM_COLUMN, StringType())]
+    return spark.read.schema(StructType(fields)).parquet(path).drop(BATCH_COLUMN, STREAM_COLUMN)
 
 
 def read_latest_per_key(
@@ -57,8 +84,10 @@ def read_latest_per_key(
 __all__ = [
     "BATCH_COLUMN",
     "batch_writer",
+    "claim_table",
     "file_stream_path",
     "read_appended",
     "read_batches",
     "read_latest_per_key",
+    "stream_id",
 ]

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("businesses", "reviews", "friendships", "feed_lines")
+TABLES = ("businesses", "reviews", "friendships", "feed_lines", "rated_reviews")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> list[tuple]:

@@ -5,6 +5,7 @@ Every line here is invented for the test, including the malformed ones.
 
 from __future__ import annotations
 
+from revlens.functions import body_text, split_delimited
 from revlens.operators import feeds as fo
 from revlens.schemas import BUSINESS_SCHEMA, FEED_LINE_SCHEMA, REVIEW_SCHEMA, header_line
 
@@ -137,3 +138,18 @@ def test_append_into_a_table_folder_adds_only_new_rows(spark, tmp_path):
     got = sorted((r.review_id, r.review_date) for r in spark.read.parquet(table).collect())
     assert got == [("r1", 1.0), ("r2", 2.0)]
     assert spark.read.parquet(str(tmp_path / "q1")).count() == 1
+
+
+def test_very_many_doubled_quotes(spark):
+    body = '""' * 20_000
+    line = spark.createDataFrame([(f'a\t"{body}"\tb',)], "line string")
+    fields = line.select(split_delimited("line", "\t").alias("f")).first()["f"]
+    assert fields == ["a", '"' * 20_000, "b"]
+
+
+def test_line_breaks_at_the_end_are_not_overlooked(spark):
+    rows = spark.createDataFrame([("Z29\n",), ("Z28=",)], "body string")
+    assert [r[0] for r in rows.select(body_text("body")).collect()] == [None, "go"]
+    lines = [("reviews/a.tsv", 2, "r1\tu\tb\t\t1.5\r\r"), ("reviews/a.tsv", 3, "r2\tu\tb\t\t1.5\r")]
+    parsed = fo.parse_feed(spark.createDataFrame(lines, FEED_LINE_SCHEMA), "reviews")
+    assert [r.review_id for r in fo.valid_feed_rows(parsed, "reviews").collect()] == ["r2"]

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from revlens.plans.streams import staged_schema
 from revlens.schemas import BUSINESS_SCHEMA, FEED_LINE_SCHEMA, REVIEW_SCHEMA, SCHEMAS, header_line
 from revlens.streaming import aggregates, ingest
@@ -128,3 +130,31 @@ def test_watermark_drops_rows_later_than_the_bound(spark, tmp_path):
     days = read_latest_per_key(spark, f"{out}/days", updates.schema, ["day"])
     got = {r.day.toordinal() - 719163: r.n_reviews for r in days.collect()}
     assert got == {10: 1, 20: 1, 18: 1}
+
+
+def test_two_checkpoints_feed_one_table_without_loss(spark, tmp_path):
+    out = str(tmp_path / "out")
+    for name, line in (("one", "r1\tu\tb\t\t1.0"), ("two", "r2\tu\tb\t\t2.0")):
+        landing = str(tmp_path / name)
+        os.makedirs(landing)
+        drop(spark, landing, "f", [(f"reviews/{name}.tsv", 2, line)], FEED_LINE_SCHEMA)
+        ingest.ingest_feed(
+            stream(spark, landing, "feed_lines"), "reviews", f"{out}/table", f"{out}/quarantine", f"{out}/ck-{name}"
+        ).awaitTermination()
+    rows = read_appended(spark, f"{out}/table", staged_schema("reviews")).collect()
+    assert sorted(r.review_id for r in rows) == ["r1", "r2"]
+
+
+def test_running_counts_refuse_another_checkpoint(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+    drop(spark, landing, "f", [("r1", "u", "b", None, DAY)], REVIEW_SCHEMA)
+
+    def run(checkpoint):
+        updates = aggregates.reviews_per_business_updates(stream(spark, landing, "reviews"))
+        aggregates.start_changelog(updates, f"{out}/changes", f"{out}/{checkpoint}").awaitTermination()
+
+    run("a")
+    run("a")
+    with pytest.raises(Exception, match="another checkpoint"):
+        run("b")
