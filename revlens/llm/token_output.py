@@ -26,7 +26,7 @@ from revlens.llm.tables import documents, saved
 #: Token ids in a block, unless one document has more.
 BLOCK_IDS = 2 << 20
 #: Most pieces of text whose ids a worker remembers; the first ones seen hold nearly all common words.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
 
 
 class EliasFano:
@@ -105,12 +105,12 @@ def encoder(tokenizer_json: str, end_id: int, spaced: bool) -> tuple[Callable[[p
         cores = list({core for core, _ in new.values()}.difference(known))
         found = dict(zip(cores, ids_of(cores)))
         found |= {p: (found[core] if core in found else known[core]) + known[stop] for p, (core, stop) in new.items()}
-        if len(known) < REMEMBERED:
-            known.update(found)
-            found = known
-        else:
-            found = {p: found[p] if p in found else known[p] for p in set(chain.from_iterable(pieces))}
-        return [b"".join(map(found.__getitem__, p)) + end for p in pieces]
+        known.update(found)
+        encoded = [b"".join(map(known.__getitem__, p)) + end for p in pieces]
+        if len(known) > REMEMBERED:
+            for piece in found:
+                del known[piece]
+        return encoded
 
     return encode, width
 
