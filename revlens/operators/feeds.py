@@ -220,7 +220,7 @@ def _parse_sql(kind: str) -> str:
         pat = INTEGER_PATTERN if typ == "bigint" else DECIMAL_PATTERN
         cast = "BIGINT" if typ == "bigint" else "DOUBLE"
         bad.append(
-            f"NOT (f[{i}] = '' OR (regexp_full_match(f[{i}], '{pat[1:-1]}') AND TRY_CAST(f[{i}] AS {cast}) IS NOT NULL))"
+            f"NOT (f[{i}] = '' OR (regexp_full_match(f[{i}], '{pat}') AND TRY_CAST(f[{i}] AS {cast}) IS NOT NULL))"
         )
     bad_sql = " OR ".join(bad) if bad else "false"
     # Fields: CSV-quoted split, then unquote. DuckDB's regex dialect (RE2)
