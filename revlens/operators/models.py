@@ -98,8 +98,9 @@ def business_features(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-#: Length of the hashed vector of labels and cities.
-HASHED_FEATURES = 1 << 16
+#: Length of the hashed vector of labels and cities. Up to 4,096 features, the regression is
+#: solved in one pass over the data.
+HASHED_FEATURES = 2048
 
 
 def held_out(business_id: str = "business_id", percent: int = 20):
