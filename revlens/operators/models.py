@@ -98,9 +98,9 @@ def business_features(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-#: Length of the hashed vector of labels and cities. Up to 4,096 features, the regression is
-#: solved in one pass over the data.
-HASHED_FEATURES = 2048
+#: Length of the hashed vector of labels and cities. The one pass that solves the regression
+#: costs the square of it per row.
+HASHED_FEATURES = 512
 
 
 def held_out(business_id: str = "business_id", percent: int = 20):
@@ -109,7 +109,7 @@ def held_out(business_id: str = "business_id", percent: int = 20):
 
 
 def star_rating_model(
-    businesses: DataFrame, reviews: DataFrame, test_percent: int = 20, reg: float = 0.1
+    businesses: DataFrame, reviews: DataFrame, test_percent: int = 20, reg: float = 1.0
 ) -> DataFrame:
     """(business_id, stars, predicted_stars, abs_error) for held-out businesses.
 
