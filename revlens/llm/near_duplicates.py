@@ -3,7 +3,7 @@
 A document is the set of its word shingles. One hash of each shingle gives the whole sketch:
 the hash range is cut into bins, each keeping its smallest value, and an empty bin copies a
 filled one that a fixed random sequence of bins leads to. Bands of the sketch put documents
-into buckets. In a bucket everyone is compared with one centre only, so candidate pairs grow
+into buckets. In a bucket everyone is compared with two centres only, so candidate pairs grow
 with the documents and not with the square of a group. Each pair is then confirmed on the
 full sets, and documents that are linked, also through others, form a class.
 """
@@ -103,10 +103,38 @@ def _with_sets(docs: DataFrame, size: int, extra: str) -> DataFrame:
     return docs.mapInArrow(shingled, f"id {docs.dtypes[0][1]}, shingles array<long>{extra}")
 
 
+def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``centre``, ``id``) to compare: each bucket's members with two of them.
+
+    One centre is the smallest id. The other is the most typical member, the one that meets most
+    others in all of its buckets: copies that were edited in different places are often similar
+    to the common original alone.
+    """
+    banded = nodes.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+    shared = saved(banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "near-shared")
+    met = saved(
+        banded.join(shared, "bucket").groupBy("id", "n_shingles")
+        .agg(F.sum("n").alias("met"), F.collect_list("bucket").alias("buckets")),  # one per band at most
+        "near-met",
+    )
+    members = met.select("id", "n_shingles", "met", F.explode("buckets").alias("bucket"))
+    first, typical = F.struct("id", "n_shingles"), F.struct(-F.col("met"), "id", "n_shingles")
+    centres = members.groupBy("bucket").agg(F.min(first).alias("first"), F.min(typical).alias("typical"))
+    centres = centres.select("bucket", F.array_distinct(F.array("first", F.struct("typical.id", "typical.n_shingles"))).alias("centres"))
+    # Sets whose sizes differ too much can't be similar enough.
+    n, m = F.col("n_shingles"), F.col("centre.n_shingles")
+    return (
+        members.join(saved(centres, "near-buckets"), "bucket")
+        .select("id", "n_shingles", F.explode("centres").alias("centre"))
+        .where((F.col("id") != F.col("centre.id")) & (100 * F.least(n, m) >= percent * F.greatest(n, m)))
+        .select(F.col("centre.id").alias("centre"), "id").distinct()
+    )
+
+
 def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``centre``, ``id``) of texts whose full sets are similar enough."""
     kind = pairs.schema["id"].dataType.simpleString()
-    centres = pairs.groupBy("id").agg(F.collect_set("centre").alias("centres"))  # one per band at most
+    centres = pairs.groupBy("id").agg(F.collect_set("centre").alias("centres"))  # two per band at most
     sides = [
         docs.join(small_side(ids, BROADCAST_CANDIDATES), "id").dropDuplicates(["id"])
         for ids in (saved(centres, "near-members"), saved(pairs.select(F.col("centre").alias("id")).distinct(), "near-centres"))
@@ -139,20 +167,7 @@ def near_duplicate_classes(
         .groupBy(*alike).agg(F.min(F.struct("id", "bands")).alias("first")).select(*alike, "first.*"),
         "near-nodes",
     )
-    members = nodes.select("id", "n_shingles", F.explode("bands").alias("bucket"))
-    buckets = saved(
-        members.groupBy("bucket").agg(F.min(F.struct("id", "n_shingles")).alias("centre"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1").select("bucket", "centre"),
-        "near-buckets",
-    )
-    # Sets whose sizes differ too much can't be similar enough.
-    n, m = F.col("n_shingles"), F.col("centre.n_shingles")
-    pairs = saved(
-        members.join(buckets, "bucket")
-        .where((F.col("id") != F.col("centre.id")) & (100 * F.least(n, m) >= percent * F.greatest(n, m)))
-        .select(F.col("centre.id").alias("centre"), "id").distinct(),
-        "near-pairs",
-    )
+    pairs = saved(_candidates(nodes, percent), "near-pairs")
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     links = _confirmed(texts, pairs, size, percent)
     classes = friendship_components(links.toDF("src_user_id", "dst_user_id"))

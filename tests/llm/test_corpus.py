@@ -111,6 +111,19 @@ def test_classes_are_those_of_all_pairs(docs, size, percent):
     assert kept.columns == docs.columns and kept.count() == len({top(i) for i in sets})
 
 
+def test_copies_that_resemble_only_their_original_are_one_class(spark):
+    original = made_up(200, 7).split()
+    copies = []
+    for i in range(40):
+        words = list(original)
+        for at in (i * 4, i * 4 + 20, (i * 4 + 100) % 200):
+            words[at] = f"edit{i}"
+        copies.append((i + 5, " ".join(words)))
+    docs = spark.createDataFrame([*copies, (900, " ".join(original)), (1, made_up(200, 8))], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert found == {i: 1 if i == 1 else 5 for i in found} and len(found) == 42
+
+
 def test_near_duplicates_of_nothing(docs):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
     assert near_duplicates.near_duplicate_classes(docs.where("text is null")).collect()[0]["component_id"] == 400
