@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.operators import approx
+from revlens.operators import approx, keywords
 from revlens.operators import reviews as ops
 from revlens.sources import load_table, run_folder, write_table
 
@@ -155,3 +155,8 @@ def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 def reviews_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per UTC calendar month."""
     return ops.reviews_per_month(_reviews(spark, data_dir))
+
+
+def review_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five words that most set each review apart from all others."""
+    return keywords.review_keywords(_reviews(spark, data_dir))

@@ -42,14 +42,15 @@ def write_tsv(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> str:
-    """Delimited text with a header line and CSV quoting."""
+def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, quote_all: bool = False) -> str:
+    """Delimited text with a header line and CSV quoting, of every field if ``quote_all``."""
     (
         df.write.mode("errorifexists")
         .option("sep", sep)
         .option("header", header)
         .option("quote", '"')
         .option("escape", '"')
+        .option("quoteAll", quote_all)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")

@@ -34,14 +34,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_delimited_table(
-    spark: SparkSession, path: str, schema: StructType, sep: str
+    spark: SparkSession, path: str, schema: StructType, sep: str, line_breaks: bool = False
 ) -> DataFrame:
     """Read delimited text files with a header line into typed columns.
 
     Every field is read as text with CSV quoting (``"A ""x"" B"`` reads as
     ``A "x" B``), empty fields become null, header lines repeated inside a file
     are dropped, and numbers that do not parse become null. Columns bind by
-    position, whatever the header calls them.
+    position, whatever the header calls them. With ``line_breaks``, quoted
+    fields may hold line breaks, and each file is read by a single task.
     """
     text_schema = StructType([StructField(f.name, StringType()) for f in schema.fields])
     raw = (
@@ -51,6 +52,8 @@ def read_delimited_table(
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("multiLine", line_breaks)
+        .option("emptyValue", None)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
