@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import feeds as ops
+from revlens.operators.summaries import business_summary
 from revlens.schemas import SCHEMAS
 from revlens.sources import append_table, load_table, run_folder, write_table
+from revlens.sources.tables import table_path
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +97,24 @@ def append_delivered_reviews(
     delta = spark.read.schema(SCHEMAS["reviews"]).parquet(staging_path)
     append_table(delta, table_path)
     return delta.count()
+
+
+def refresh_business_summary(spark: SparkSession, data_dir: str, updated_dir: str | None = None) -> DataFrame:
+    """Apply all delivered lines to businesses and reviews, then sum up each business.
+
+    The updated tables and the summary form a new data folder, ``updated_dir`` (by
+    default one in the workspace), whose tables take the place of the old ones.
+    A failed run thus leaves the old tables whole, and the same deliveries change
+    nothing when they are applied again. Invalid lines are quarantined with a reason.
+    """
+    folder = updated_dir or run_folder(spark, "refresh_business_summary")
+    lines = _lines(spark, data_dir)
+    delivered = {}
+    for kind in ("businesses", "reviews"):
+        parsed = ops.parse_feed(lines, kind)
+        write_table(ops.quarantined_lines(parsed), f"{folder}/quarantine/{kind}")
+        delivered[kind] = ops.valid_feed_rows(parsed, kind)
+    write_table(ops.upsert_businesses(load_table(spark, data_dir, "businesses"), delivered["businesses"]), table_path(folder, "businesses"))
+    write_table(ops.append_reviews(load_table(spark, data_dir, "reviews"), delivered["reviews"]).distinct(), table_path(folder, "reviews"))
+    summary = business_summary(load_table(spark, folder, "businesses"), load_table(spark, folder, "reviews"))
+    return spark.read.parquet(write_table(summary, table_path(folder, "business_summary")))

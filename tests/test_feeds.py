@@ -153,3 +153,15 @@ def test_line_breaks_at_the_end_are_not_overlooked(spark):
     lines = [("reviews/a.tsv", 2, "r1\tu\tb\t\t1.5\r\r"), ("reviews/a.tsv", 3, "r2\tu\tb\t\t1.5\r")]
     parsed = fo.parse_feed(spark.createDataFrame(lines, FEED_LINE_SCHEMA), "reviews")
     assert [r.review_id for r in fo.valid_feed_rows(parsed, "reviews").collect()] == ["r2"]
+
+
+def test_refreshing_again_with_the_same_deliveries_changes_nothing(spark, odd_dir, scratch_dir):
+    from revlens.plans.feeds import refresh_business_summary
+
+    once = refresh_business_summary(spark, odd_dir, f"{scratch_dir}/once")
+    spark.read.parquet(f"{odd_dir}/feed_lines.parquet").write.parquet(f"{scratch_dir}/once/feed_lines.parquet")
+    again = refresh_business_summary(spark, f"{scratch_dir}/once", f"{scratch_dir}/again")
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, again.collect()))
+    for table in ("businesses", "reviews"):
+        before, after = (spark.read.parquet(f"{scratch_dir}/{run}/{table}.parquet") for run in ("once", "again"))
+        assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
