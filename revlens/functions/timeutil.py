@@ -25,8 +25,3 @@ def utc_timestamp(seconds: str | Column) -> Column:
 def utc_year(seconds: str | Column) -> Column:
     """UTC calendar year of ``seconds`` after the epoch, as BIGINT."""
     return F.year(utc_timestamp(seconds)).cast("bigint")
-
-
-def utc_day(seconds: str | Column) -> Column:
-    """UTC calendar date of ``seconds`` after the epoch."""
-    return F.to_date(utc_timestamp(seconds))
