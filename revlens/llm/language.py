@@ -23,6 +23,10 @@ from revlens.llm.tables import documents, hashed_share
 DIMENSIONS = 512
 #: About so many labelled documents teach the prototypes, however many there are.
 TRAINING_DOCUMENTS = 20_000
+#: Bytes of text that are profiled at a time; one longer text is profiled as a whole.
+PROFILED_BYTES = 1 << 20
+#: Most trigram vectors that are held at a time.
+TRIGRAMS_AT_ONCE = 20_000
 UNKNOWN = "und"
 
 
@@ -52,25 +56,37 @@ def profiles(texts: list[str | None]) -> np.ndarray:
 
     symbols, places = np.unique(codes, return_inverse=True)
     n = len(symbols)
-    trigrams = (places[:-2] * n + places[1:-1]) * n + places[2:] if len(places) > 2 else places[:0]
-    seen, trigrams = np.unique(trigrams, return_inverse=True) if n > 400 else _dense(trigrams, n**3)
+    pairs, pair = _numbered(places[:-1] * n + places[1:], n * n)
+    seen, trigrams = _numbered(pair[:-1] * n + places[2:], len(pairs) * n)
     letters = np.array([_letter_vector(int(c)) for c in symbols])
     rotated = [np.roll(letters, k, axis=1) for k in range(3)]
-    vectors = (rotated[0][seen // (n * n)] * rotated[1][seen // n % n] * rotated[2][seen % n]).astype(np.float32)
 
+    def bound(some: np.ndarray) -> np.ndarray:
+        pair = pairs[some // n]
+        return (rotated[0][pair // n] * rotated[1][pair % n] * rotated[2][some % n]).astype(np.float32)
+
+    # Texts in odd scripts may have too many trigrams for one table of vectors.
+    table = bound(seen) if len(seen) <= TRIGRAMS_AT_ONCE else None
     out = np.zeros((len(texts), DIMENSIONS), dtype=np.float32)
     for i in range(len(texts)):
         # A text's trigrams start at its first separator and end with the next text's.
         own = trigrams[max(0, ends[i] - 1) : max(0, ends[i + 1] - 2)]
-        if len(own):
+        if table is not None and len(own):
             counts = np.bincount(own)
             present = np.flatnonzero(counts)
-            out[i] = counts[present].astype(np.float32) @ vectors[present]
+            out[i] = counts[present].astype(np.float32) @ table[present]
+        elif len(own):
+            present, counts = np.unique(own, return_counts=True)
+            for first in range(0, len(present), TRIGRAMS_AT_ONCE):
+                some = slice(first, first + TRIGRAMS_AT_ONCE)
+                out[i] += counts[some].astype(np.float32) @ bound(seen[present[some]])
     return out
 
 
-def _dense(values: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
-    """np.unique with inverse for small numbers, without sorting."""
+def _numbered(values: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order, and each value's place among them; no sorting if they are small."""
+    if bound > 1 << 22:
+        return np.unique(values, return_inverse=True)
     present = np.zeros(bound, dtype=bool)
     present[values] = True
     return np.flatnonzero(present), (np.cumsum(present) - 1)[values]
@@ -93,7 +109,7 @@ def learn_prototypes(docs: DataFrame, text: str = "text", lang: str = "lang", do
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for part in words.slices(batch, 1):
+            for part in words.slices(batch, 1, PROFILED_BYTES):
                 rows = _directions(profiles(part.column(1).to_pylist()))
                 names = np.array(part.column(0).to_pylist(), dtype=object)
                 for name in set(names):
@@ -114,11 +130,14 @@ def with_language(docs: DataFrame, prototypes: dict[str, list[float]], text: str
     every text if there are no prototypes.
     """
     names = [*prototypes, UNKNOWN]
+    at = [c.lower() for c in docs.columns].index(text.lower())
     columns = _directions(np.array([prototypes[n] for n in prototypes], dtype=np.float32).reshape(-1, DIMENSIONS)).T
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch, 1):
+            row = batch.column(0)
+            texts = pa.RecordBatch.from_arrays([row, row.field(at)], ["row", "text"])
+            for part in words.slices(texts, 1, PROFILED_BYTES):
                 rows = _directions(profiles(part.column(1).to_pylist()))
                 cosines = np.hstack([rows @ columns, np.full((len(rows), 1), -2, np.float32)])
                 cosines[~rows.any(axis=1), -1] = 2
@@ -126,7 +145,7 @@ def with_language(docs: DataFrame, prototypes: dict[str, list[float]], text: str
                 scores = np.where(best == len(names) - 1, 0, np.clip(cosines.max(axis=1), 0, 1)).astype(np.float64)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([names[b] for b in best]), pa.array(scores)], ["row", "lang_pred", "score"])
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    rows = docs.select(F.struct("*").alias("row"))
     return rows.mapInArrow(predicted, f"row {rows.dtypes[0][1]}, lang_pred string, score double")
 
 

@@ -25,8 +25,10 @@ from revlens.llm.tables import documents, saved
 
 #: Token ids in a block, unless one document has more.
 BLOCK_IDS = 2 << 20
+#: Bytes of text that are encoded at a time; one longer text is encoded as a whole.
+ENCODED_BYTES = 2 << 20
 #: Most pieces of text whose ids a worker remembers; the first ones seen hold nearly all common words.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class EliasFano:
@@ -146,7 +148,7 @@ def write_token_blocks(
                 ("part", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int64()), ("width", pa.int32()), ("ids", pa.binary()),
                 ("doc_ids", pa.list_(batch.column(0).type)), ("low_bits", pa.int32()), ("low", pa.binary()), ("high", pa.binary()),
             ])
-            for some in words.slices(batch, 1):
+            for some in words.slices(batch, 1, ENCODED_BYTES):
                 for key, encoded in zip(some.column(0).to_pylist(), encode(some.column(1))):
                     if ids and size + len(encoded) > BLOCK_IDS * width:
                         yield packed()
