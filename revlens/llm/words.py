@@ -67,6 +67,8 @@ def slices(batch: pa.RecordBatch, text: int, most: int = SCAN_BYTES) -> Iterator
         last = max(first + 1, int(np.searchsorted(at, at[first] + most, side="right")) - 1)
         yield batch.slice(first, last - first)
         first = last
+    # Arrow keeps freed memory for itself, and Python workers outlive their tasks.
+    pa.default_memory_pool().release_unused()
 
 
 def scan(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
