@@ -3,9 +3,10 @@
 A document is the set of its word shingles. One hash of each shingle gives the whole sketch:
 the hash range is cut into bins, each keeping its smallest value, and an empty bin copies a
 filled one that a fixed random sequence of bins leads to. Bands of the sketch put documents
-into buckets. In a bucket everyone is compared with two centres only, so candidate pairs grow
-with the documents and not with the square of a group. Each pair is then confirmed on the
-full sets, and documents that are linked, also through others, form a class.
+into buckets. In a bucket everyone is first compared with two centres, on the full sets, and
+documents that are linked, also through others, form a class. This joins most of a large group
+with few pairs. Members of a bucket that are still in different classes are then compared with
+each other, so no pair of a bucket is left out.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from revlens.operators.graph_algorithms import friendship_components
 
 #: Most documents whose ids and candidate centres are broadcast; beyond it the texts are shuffled.
 BROADCAST_CANDIDATES = 500_000
+#: About so many shingles are compared with each other in one place; larger buckets are split.
+BLOCK_SHINGLES = 1 << 18
 
 
 def _shingle_sets(part: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -103,8 +106,8 @@ def _with_sets(docs: DataFrame, size: int, extra: str) -> DataFrame:
     return docs.mapInArrow(shingled, f"id {docs.dtypes[0][1]}, shingles array<long>{extra}")
 
 
-def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``centre``, ``id``) to compare: each bucket's members with two of them.
+def _buckets(nodes: DataFrame) -> DataFrame:
+    """The members of each bucket (``id``, ``n_shingles``, ``bucket``) with its two ``centres``.
 
     One centre is the smallest id. The other is the most typical member, the one that meets most
     others in all of its buckets: copies that were edited in different places are often similar
@@ -121,11 +124,15 @@ def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
     first, typical = F.struct("id", "n_shingles"), F.struct(-F.col("met"), "id", "n_shingles")
     centres = members.groupBy("bucket").agg(F.min(first).alias("first"), F.min(typical).alias("typical"))
     centres = centres.select("bucket", F.array_distinct(F.array("first", F.struct("typical.id", "typical.n_shingles"))).alias("centres"))
+    return members.join(saved(centres, "near-buckets"), "bucket").select("id", "n_shingles", "bucket", "centres")
+
+
+def _candidates(buckets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``centre``, ``id``) to compare first: each bucket's members with its centres."""
     # Sets whose sizes differ too much can't be similar enough.
     n, m = F.col("n_shingles"), F.col("centre.n_shingles")
     return (
-        members.join(saved(centres, "near-buckets"), "bucket")
-        .select("id", "n_shingles", F.explode("centres").alias("centre"))
+        buckets.select("id", "n_shingles", F.explode("centres").alias("centre"))
         .where((F.col("id") != F.col("centre.id")) & (100 * F.least(n, m) >= percent * F.greatest(n, m)))
         .select(F.col("centre.id").alias("centre"), "id").distinct()
     )
@@ -148,6 +155,66 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Da
     return both.where(100 * common >= percent * union).select("centre", "id")
 
 
+def _still_apart(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Where to compare the members that no centre has joined: ``id``, ``component`` and ``places``.
+
+    Any two members of a bucket that are in different classes, and neither of them a centre, have
+    a place in common. A large bucket is cut into groups, and each two groups meet in a place of
+    their own. Small buckets share places.
+    """
+    others = buckets.where(~F.exists("centres", lambda c: c["id"] == F.col("id"))).join(classes, "id")
+    alike = [F.count(F.lit(1)).alias("n"), *(F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"members_{k}") for k in range(2))]
+    apart = others.groupBy("bucket").agg(
+        *alike, F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("groups"), F.sum("n_shingles").alias("size"),
+        F.min("component").alias("low"), F.max("component").alias("high"),
+    ).where("low < high")
+    # Buckets with the same members are compared once.
+    apart = apart.groupBy("n", "members_0", "members_1").agg(F.min(F.struct("bucket", "groups", "size")).alias("first"))
+    apart = saved(apart.select("first.*"), "near-apart")
+    n_places = apart.agg(F.ceil(F.sum(F.col("size") * F.col("groups")) / BLOCK_SHINGLES)).first()[0] or 1
+    own = F.pmod(F.xxhash64("id"), F.col("groups"))
+    places = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("groups") - 1),
+        lambda other: F.pmod(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)), F.lit(n_places)),
+    )
+    placed = others.join(apart, "bucket").select("id", "component", F.explode(places).alias("place"))
+    return saved(placed.groupBy("id", "component").agg(F.collect_set("place").alias("places")), "near-places")
+
+
+def _joined(sets: list[np.ndarray], classes: np.ndarray, percent: int) -> np.ndarray:
+    """The classes (numbers from 0) after all pairs of sets in different ones were compared."""
+    sizes, classes = np.array([len(s) for s in sets]), classes.copy()
+    _, shingle, n_holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingle, kind="stable")]
+    first = np.cumsum(n_holders) - n_holders
+    ends = np.cumsum(sizes)
+    # Members of the largest class meet all others when it is the others' turn.
+    for i in np.flatnonzero(classes != np.bincount(classes).argmax()):
+        own = shingle[ends[i] - sizes[i] : ends[i]]
+        n = n_holders[own]
+        at = np.arange(n.sum()) + np.repeat(first[own] - np.cumsum(n) + n, n)
+        common = np.bincount(holders[at], minlength=len(sets))
+        similar = 100 * common >= percent * (sizes[i] + sizes - common)
+        classes[np.isin(classes, classes[similar])] = classes[i]
+    return classes
+
+
+def _links_between_classes(docs: DataFrame, apart: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of classes that similar texts join, found by comparing all texts of each place."""
+    kind = apart.schema["component"].dataType.simpleString()
+
+    def compared(table: pa.Table) -> pa.Table:
+        sets = [s for batch in table.to_batches() for part in words.slices(batch, 1) for s in _shingle_sets(part, size)]
+        names = table.column(2).combine_chunks().dictionary_encode()
+        before = names.indices.to_numpy()
+        after = _joined(sets, before, percent)
+        pairs = np.unique(np.stack([before, after])[:, before != after], axis=1)
+        return pa.table([names.dictionary.take(pa.array(side)) for side in pairs], ["component", "other"])
+
+    texts = docs.join(small_side(apart, BROADCAST_CANDIDATES), "id").select(F.explode("places").alias("place"), "text", "component")
+    return texts.groupBy("place").applyInArrow(compared, f"component {kind}, other {kind}")
+
+
 def near_duplicate_classes(
     docs: DataFrame, percent: int = 80, size: int = 5, bands: int = 25, rows: int = 5, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -167,12 +234,18 @@ def near_duplicate_classes(
         .groupBy(*alike).agg(F.min(F.struct("id", "bands")).alias("first")).select(*alike, "first.*"),
         "near-nodes",
     )
-    pairs = saved(_candidates(nodes, percent), "near-pairs")
+    buckets = _buckets(nodes)
+    pairs = saved(_candidates(buckets, percent), "near-pairs")
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    links = _confirmed(texts, pairs, size, percent)
-    classes = friendship_components(links.toDF("src_user_id", "dst_user_id"))
-
-    named = nodes.join(classes, nodes["id"] == classes["node"], "left").select(*alike, F.coalesce("component", "id").alias("component"))
+    links = saved(_confirmed(texts, pairs, size, percent), "near-links")
+    near_centres = friendship_components(links.toDF("src_user_id", "dst_user_id"))
+    named = nodes.join(near_centres, nodes["id"] == near_centres["node"], "left").select(*alike, "id", F.coalesce("component", "id").alias("component"))
+    named = saved(named, "near-centre-classes")
+
+    apart = _still_apart(buckets, named.select("id", "component"))
+    links = saved(_links_between_classes(texts, apart, size, percent), "near-class-links")
+    joined = friendship_components(links.toDF("src_user_id", "dst_user_id")).toDF("component", "whole")
+    named = named.join(joined, "component", "left").select(*alike, F.coalesce("whole", "component").alias("component"))
     named = saved(named, "near-classes")
     return sketched.join(named, alike, "left").select(
         F.col("id").alias(doc_id), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")

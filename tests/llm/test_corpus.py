@@ -87,8 +87,8 @@ def test_slop_finds_words_that_moved(spark):
     assert sorted(r["exact"] for r in near) == [False, True]
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
-def test_classes_are_those_of_all_pairs(docs, size, percent):
+def classes_of_all_pairs(docs, size, percent):
+    """Each document's number of shingles and class, from comparing every two documents."""
     sets, root = {}, {}
     for r in docs.collect():
         w = (r["text"] or "").lower().split()
@@ -105,10 +105,32 @@ def test_classes_are_those_of_all_pairs(docs, size, percent):
             if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((top(a), top(b)))
                 root[high] = low
+    return {i: (len(s), top(i)) for i, s in sets.items()}
+
+
+@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
+def test_classes_are_those_of_all_pairs(docs, size, percent):
+    expected = classes_of_all_pairs(docs, size, percent)
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.near_duplicate_classes(docs, percent, size).collect()}
-    assert found == {i: (len(s), top(i)) for i, s in sets.items()}
+    assert found == expected
     kept = near_duplicates.first_of_each_class(docs, percent=percent, size=size)
-    assert kept.columns == docs.columns and kept.count() == len({top(i) for i in sets})
+    assert kept.columns == docs.columns and kept.count() == len({c for _, c in expected.values()})
+
+
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 5_000])
+def test_edited_copies_are_joined_without_their_original(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    original, draw, copies = made_up(200, 7).split(), random.Random(1), []
+    for i in range(150):
+        words = list(original)
+        for at in draw.sample(range(200), 3):
+            words[at] = f"edit{i}"
+        copies.append((i, " ".join(words)))
+    docs = spark.createDataFrame(copies, "doc_id long, text string")
+    expected = classes_of_all_pairs(docs, 5, 80)
+    assert 1 < len({c for _, c in expected.values()}) < 100
+    found = near_duplicates.near_duplicate_classes(docs).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected
 
 
 def test_copies_that_resemble_only_their_original_are_one_class(spark):
