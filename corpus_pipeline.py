@@ -7,7 +7,6 @@ stages, so a lost executor costs at most the stage at hand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revlens.llm import language, mixing, near_duplicates, phrase_index, token_output
 from revlens.llm.tables import documents, saved
@@ -35,7 +34,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write the documents as token ids and list what the files hold."""
-    blocks = token_output.write_token_blocks(docs.where(F.col("doc_id").isNotNull()), token_output.word_tokenizer(), spaced=True)
+    blocks = token_output.write_token_blocks(docs, token_output.word_tokenizer(), spaced=True)
     return token_output.read_token_blocks(blocks)
 
 

@@ -69,3 +69,11 @@ def test_flat_files_are_read(spark, tmp_path):
     np.array([1, 2, 0, 3, 0], "<u2").tofile(tmp_path / "x.bin")
     found = token_scan.document_lengths(token_scan.token_files(spark, str(tmp_path)), 0)
     assert sorted(r["n_tokens"] for r in found.collect()) == [2, 3]
+
+
+def test_the_pipeline_writes_documents_without_an_id_first(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(2, "a b"), (None, "c"), (1, "d"), (None, None)], "doc_id long, text string")
+    found = corpus_pipeline.tokens(spark, docs, "").orderBy("start").collect()
+    assert [r["doc_id"] for r in found] == [None, None, 1, 2]
