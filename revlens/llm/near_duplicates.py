@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import words
-from revlens.llm.tables import documents, only_rows_of, saved, small_side
+from revlens.llm.tables import documents, only_rows_of, saved, small_side, with_row_keys
 from revlens.operators.graph_algorithms import friendship_components
 
 #: Most documents whose ids and candidate centres are broadcast; beyond it the texts are shuffled.
@@ -252,11 +252,17 @@ def near_duplicate_classes(
     )
 
 
-def first_of_each_class(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """One document of each near-duplicate class, the one with the smallest id, with all columns."""
-    classes = near_duplicate_classes(docs, doc_id=doc_id, **options)
-    kept = classes.where(F.col(doc_id).eqNullSafe(F.col("component_id"))).select(F.col(doc_id).alias("kept_id"))
-    return only_rows_of(docs, kept, doc_id)
+def first_of_each_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """One document of each near-duplicate class, the one with the smallest id, with all columns.
+
+    Each row counts for itself: of rows that repeat an id and a text, one stays. Documents
+    without an id are compared too, and stay if nothing in their class has one.
+    """
+    keyed = with_row_keys(docs)
+    classes = near_duplicate_classes(keyed.select("row_key", F.col("row")[text].alias("text")), doc_id="row_key", **options)
+    ids = keyed.select("row_key", F.col("row")[doc_id].alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row_key"))["row_key"]
+    return only_rows_of(keyed, classes.join(ids, "row_key").groupBy("component_id").agg(first.alias("row_key")).select("row_key"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

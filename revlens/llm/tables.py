@@ -37,6 +37,14 @@ def hashed_share(key: Column, seed: int) -> Column:
     return (top + F.lit(0.5)) / F.lit(float(1 << 52))
 
 
-def only_rows_of(docs: DataFrame, ids: DataFrame, doc_id: str) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids`` (column ``kept_id``); a null id matches a null."""
-    return docs.join(ids, docs[doc_id].eqNullSafe(ids["kept_id"]), "left_semi")
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Each document's columns as ``row``, with a ``row_key`` of its own, also if ids repeat or are null.
+
+    The keys are written with the rows, as they could differ if they were made again.
+    """
+    return saved(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")), "keyed-rows")
+
+
+def only_rows_of(keyed: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents of ``with_row_keys`` whose ``row_key`` is in ``kept``, with their own columns."""
+    return keyed.join(kept, "row_key", "left_semi").select("row.*")

@@ -146,6 +146,18 @@ def test_copies_that_resemble_only_their_original_are_one_class(spark):
     assert found == {i: 1 if i == 1 else 5 for i in found} and len(found) == 42
 
 
+def test_each_row_is_kept_or_dropped_for_itself(spark):
+    texts = [made_up(30, i) for i in range(5)]
+    rows = [(7, texts[0]), (7, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (3, texts[2]), (9, texts[3]), (9, texts[4]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {tuple(r) for r in near_duplicates.first_of_each_class(docs).collect()}
+    assert kept == {(7, texts[0]), (None, texts[1]), (3, texts[2]), (9, texts[3]), (9, texts[4]), (None, None)}
+    assert near_duplicates.first_of_each_class(docs).count() == len(kept)
+    items = spark.createDataFrame([(1, texts[3])], "item_id long, text string")
+    clean = phrase_index.without_contaminated(docs, items)
+    assert sorted(map(str, clean.collect())) == sorted(map(str, docs.where(F.coalesce(F.col("text"), F.lit("")) != texts[3]).collect()))
+
+
 def test_near_duplicates_of_nothing(docs):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
     assert near_duplicates.near_duplicate_classes(docs.where("text is null")).collect()[0]["component_id"] == 400
