@@ -98,9 +98,9 @@ def business_features(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-#: Length of the hashed vector of labels and cities. The one pass that solves the regression
-#: costs the square of it per row.
-HASHED_FEATURES = 512
+#: Length of the hashed vector of labels and cities, far more than there are of them, so that
+#: hardly any two share a weight.
+HASHED_FEATURES = 1 << 18
 
 
 def held_out(business_id: str = "business_id", percent: int = 20):
@@ -131,7 +131,7 @@ def star_rating_model(
             VectorAssembler(inputCols=["token_vec", "log_reviews", "avg_kbytes"], outputCol="features"),
             LinearRegression(
                 featuresCol="features", labelCol="stars", predictionCol="raw", regParam=reg,
-                elasticNetParam=0.0,
+                elasticNetParam=0.0, solver="l-bfgs",
             ),
         ]
     )

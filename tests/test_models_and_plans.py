@@ -57,6 +57,21 @@ def test_star_model_beats_the_mean_on_held_out_businesses(spark):
     assert models.rmse(scored) < 0.6 * baseline
 
 
+def test_star_model_tells_labels_apart_that_a_short_vector_would_mix(spark):
+    from pyspark.ml.feature import HashingTF
+
+    short, at = HashingTF(numFeatures=512), {}
+    for label in (f"label{i}" for i in range(513)):
+        good, bad = at.setdefault(short.indexOf(label), label), label
+        if good != bad:
+            break
+    rows = [(f"b{i}", "x", None, "Town", "AZ", None, None, None, (4.5, 1.5)[i % 2], 1, (good, bad)[i % 2]) for i in range(400)]
+    r = spark.createDataFrame([("r1", "u", "b1", "", 1.0)], REVIEW_SCHEMA)
+    held = models.star_rating_model(spark.createDataFrame(rows, BUSINESS_SCHEMA), r).collect()
+    means = {stars: statistics.mean(h.predicted_stars for h in held if h.stars == stars) for stars in (4.5, 1.5)}
+    assert means[4.5] - means[1.5] > 1
+
+
 def test_approximations_within_their_bounds(spark, sf001):
     reviews = load_table(spark, sf001, "reviews")
     exact = ro.distinct_users(reviews).first()[0]
