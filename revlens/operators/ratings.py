@@ -41,3 +41,30 @@ SELECT m.business_id, m.month,
        avg(d.stars) AS avg_stars_to_date
 FROM m JOIN d ON d.business_id = m.business_id AND d.month <= m.month GROUP BY 1, 2
 """
+
+
+def rating_known_at_delivery(rated_reviews: DataFrame) -> DataFrame:
+    """Each review with the ratings of its business and its author that came in earlier deliveries.
+
+    Columns: review_id, delivered_at, n_business_ratings, avg_business_stars, n_user_ratings,
+    avg_user_stars. Ratings are summed up per delivery first, so the running sums only pass over a
+    business's or an author's deliveries, and reviews then look up theirs.
+    """
+    reviews = rated_reviews.select("review_id", "business_id", "user_id", "stars", "delivered_at").distinct()
+
+    def known(key: str, name: str) -> DataFrame:
+        earlier = Window.partitionBy(key).orderBy("delivered_at").rowsBetween(Window.unboundedPreceding, -1)
+        deliveries = reviews.groupBy(key, "delivered_at").agg(F.count("stars").alias("n"), F.sum("stars").alias("total"))
+        n = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+        return deliveries.select(key, "delivered_at", n.alias(f"n_{name}_ratings"), (F.sum("total").over(earlier) / F.when(n > 0, n)).alias(f"avg_{name}_stars"))
+
+    both = reviews.join(known("business_id", "business"), ["business_id", "delivered_at"]).join(known("user_id", "user"), ["user_id", "delivered_at"])
+    return both.select("review_id", "delivered_at", "n_business_ratings", "avg_business_stars", "n_user_ratings", "avg_user_stars")
+
+
+RATING_KNOWN_AT_DELIVERY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM rated_reviews),
+b AS (SELECT r.review_id, count(k.stars) AS n, avg(k.stars) AS a FROM r LEFT JOIN r k ON k.business_id = r.business_id AND k.delivered_at < r.delivered_at GROUP BY 1),
+u AS (SELECT r.review_id, count(k.stars) AS n, avg(k.stars) AS a FROM r LEFT JOIN r k ON k.user_id = r.user_id AND k.delivered_at < r.delivered_at GROUP BY 1)
+SELECT r.review_id, r.delivered_at, b.n, b.a, u.n, u.a FROM r JOIN b USING (review_id) JOIN u USING (review_id)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import businesses as ops
-from revlens.operators import joins
+from revlens.operators import competitors, joins
 from revlens.operators import ratings as rating_ops
 from revlens.sources import load_table, run_folder, write_table
 
@@ -108,3 +108,13 @@ def rating_activity_correlation(spark: SparkSession, data_dir: str) -> DataFrame
 def business_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's star rating month by month, next to its mean so far."""
     return rating_ops.business_rating_trends(spark.read.parquet(f"{data_dir}/rated_reviews.parquet"))
+
+
+def rating_known_at_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each delivered review's business and author before it came."""
+    return rating_ops.rating_known_at_delivery(spark.read.parquet(f"{data_dir}/rated_reviews.parquet"))
+
+
+def local_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many businesses compete with each one within a kilometre, and how well they are rated."""
+    return competitors.local_competitors(_b(spark, data_dir))

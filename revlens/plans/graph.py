@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.operators import approx, graph_algorithms
+from revlens.operators import acquaintances, approx, cores, graph_algorithms
 from revlens.operators import graph as ops
 from revlens.sources import load_table
 
@@ -105,3 +105,18 @@ def reviewer_degree_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     return graph_algorithms.reviewer_degree_correlation(
         _e(spark, data_dir), load_table(spark, data_dir, "reviews")
     )
+
+
+def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten people that each user may know, by the friends they have in common."""
+    return acquaintances.friend_suggestions(_e(spark, data_dir))
+
+
+def steps_to_popular_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Friendship steps from each user to the nearest of the ten most listed ones."""
+    return acquaintances.steps_to_popular_users(_e(spark, data_dir))
+
+
+def friendship_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep in the tightly knit core of the graph each user is."""
+    return cores.friendship_core_numbers(_e(spark, data_dir))
