@@ -27,6 +27,10 @@ TRAINING_DOCUMENTS = 20_000
 PROFILED_BYTES = 1 << 20
 #: Most trigram vectors that are held at a time.
 TRIGRAMS_AT_ONCE = 20_000
+#: Texts of a language that was never learnt score less than this; noise reaches about 0.12.
+LEAST_SCORE = 0.15
+#: Shorter texts have too few trigrams for a score to count against them.
+LEAST_LETTERS = 40
 UNKNOWN = "und"
 
 
@@ -149,9 +153,17 @@ def with_language(docs: DataFrame, prototypes: dict[str, list[float]], text: str
     return rows.mapInArrow(predicted, f"row {rows.dtypes[0][1]}, lang_pred string, score double")
 
 
-def in_known_language(docs: DataFrame, prototypes: dict[str, list[float]], text: str = "text") -> DataFrame:
-    """The documents whose language can be told: those with at least one letter."""
-    return with_language(docs, prototypes, text).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+def in_known_language(docs: DataFrame, prototypes: dict[str, list[float]], text: str = "text", lang: str = "lang") -> DataFrame:
+    """The documents in one of the learnt languages, with all their columns; a null ``lang`` becomes the prediction.
+
+    Texts without letters go, and texts of ``LEAST_LETTERS`` letters or more that resemble no
+    prototype by ``LEAST_SCORE``. Without prototypes, nothing is known and nothing stays.
+    """
+    found = with_language(docs, prototypes, text).where(F.col("lang_pred") != UNKNOWN)
+    letters = F.length(F.regexp_replace(F.col("row")[text], r"\P{L}", ""))
+    known = found.where((F.col("score") >= LEAST_SCORE) | (letters < LEAST_LETTERS))
+    columns = [F.coalesce(F.col("row")[c], F.col("lang_pred")).alias(c) if c.lower() == lang.lower() else F.col("row")[c].alias(c) for c in docs.columns]
+    return known.select(*columns)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -116,12 +116,12 @@ def mix_plan(
         small_side(crossing.withColumnRenamed("bucket", "last_bucket")),
         F.col("source").eqNullSafe(F.col("name")) & (F.col("bucket") == F.col("last_bucket")),
     )
-    # In rank order, a document that would overshoot what is left is passed over.
+    # In rank order, each document is taken that brings the sum nearer to the target.
     fill = F.aggregate(
         F.array_sort(F.collect_list(F.struct("rank", "id", F.col("size").cast("double").alias("size")))),
         F.struct(F.first("left").cast("double").alias("left"), F.array().cast(f"array<{dict(sized.dtypes)['id']}>").alias("ids")),
         lambda a, x: F.when(
-            x["size"] <= a["left"],
+            x["size"] < 2 * a["left"],
             F.struct((a["left"] - x["size"]).alias("left"), F.array_append(a["ids"], x["id"]).alias("ids")),
         ).otherwise(a),
         lambda a: a["ids"],

@@ -95,7 +95,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
 
     ``start`` is the phrase's first word, counted from the document's start. With ``slop``,
     documents also match where each term lies within that many words of its place in the
-    phrase; ``exact`` tells the two apart. A phrase never crosses the end of a document.
+    phrase, once for each such start; ``exact`` tells the two apart. A phrase never crosses the end of a document.
     """
     spark = index.sparkSession
     most = phrases.count()
@@ -153,24 +153,28 @@ class _Phrases:
         n = counts[rarest] if len(rows) else np.zeros(0, np.int64)
         row = np.repeat(np.arange(len(rows)), n)
         nth = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-        start = positions[begins[rarest[row]] + nth] - order[row, 0]
-        exact = np.ones(len(row), dtype=bool)
+        at = positions[begins[rarest[row]] + nth]
+        # All words of a match are in the rarest one's document, which may itself have moved.
+        doc = np.searchsorted(ends, at, side="right")
+        moved = np.tile(np.arange(-slop, slop + 1), len(row))
+        row, at, doc = (np.repeat(x, 2 * slop + 1) for x in (row, at, doc))
+        start, exact = at - order[row, 0] + moved, moved == 0
+        begin = np.concatenate([[0], ends])
         for k in range(1, self.terms.shape[1]):
             offset = order[row, k]
             term = self.terms[rows[row], offset]
-            wanted = term * span + start + offset
-            near = keys[np.searchsorted(keys, wanted - slop)] <= wanted + slop
-            exact &= (term < 0) | (keys[np.searchsorted(keys, wanted)] == wanted)
+            wanted = start + offset
+            low, high = np.maximum(wanted - slop, begin[doc]), np.minimum(wanted + slop, begin[doc + 1] - 1)
+            near = (low <= high) & (keys[np.searchsorted(keys, term * span + low)] <= term * span + high)
+            exact &= (term < 0) | (keys[np.searchsorted(keys, term * span + wanted)] == term * span + wanted)
             keep = (term < 0) | near
-            row, start, exact = row[keep], start[keep], exact[keep]
+            row, start, exact, doc = row[keep], start[keep], exact[keep], doc[keep]
         phrase = rows[row]
-        doc = np.searchsorted(ends, start, side="right")
-        inside = (start >= 0) & (doc == np.searchsorted(ends, start + self.n_terms[phrase] - 1, side="right")) & (doc < len(ends))
+        inside = (start >= begin[doc]) & (start + self.n_terms[phrase] <= begin[doc + 1])
         phrase, start, exact, doc = phrase[inside], start[inside], exact[inside], doc[inside]
-        begin = np.concatenate([[0], ends])[doc]
         return pd.DataFrame({
             "segment": np.full(len(doc), segment["segment"].iloc[0]), "doc": docs["doc"].to_numpy()[doc].astype(np.int32),
-            "phrase": self.ids[phrase], "start": start - begin, "n_terms": self.n_terms[phrase], "exact": exact,
+            "phrase": self.ids[phrase], "start": start - begin[doc], "n_terms": self.n_terms[phrase], "exact": exact,
         })
 
 

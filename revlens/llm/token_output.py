@@ -27,6 +27,7 @@ from revlens.llm.tables import documents, saved
 BLOCK_IDS = 2 << 20
 #: Most pieces of text whose ids a worker remembers; the first ones seen hold nearly all common words.
 REMEMBERED = 1_000_000
+_SELECT_BYTES = 64
 
 
 class EliasFano:
@@ -35,8 +36,8 @@ class EliasFano:
     def __init__(self, n: int, low_bits: int, low: bytes, high: bytes):
         self.n, self.low_bits, self.low, self.high = n, low_bits, low, high
         bits = np.frombuffer(high, dtype=np.uint8)
-        #: Ones before each byte of the high part; select starts its search here.
-        self._ones = np.concatenate([[0], np.cumsum(np.bitwise_count(bits), dtype=np.int64)])
+        #: Ones before every 64 bytes of the high part; select starts its search here.
+        self._ones = np.cumsum(np.append(0, np.add.reduceat(np.bitwise_count(bits), np.arange(0, len(bits), _SELECT_BYTES), dtype=np.int64) if n else []))
 
     @classmethod
     def encode(cls, values: np.ndarray) -> EliasFano:
@@ -51,9 +52,9 @@ class EliasFano:
 
     def select(self, i: int) -> int:
         """The ``i``-th number, from 0, without decoding the others."""
-        byte = int(np.searchsorted(self._ones, i, side="right")) - 1
-        ones = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, np.uint8, 1, byte)))
-        high = 8 * byte + int(ones[i - self._ones[byte]]) - i
+        block = int(np.searchsorted(self._ones, i, side="right")) - 1
+        near = np.frombuffer(self.high, np.uint8)[block * _SELECT_BYTES : (block + 1) * _SELECT_BYTES]
+        high = 8 * _SELECT_BYTES * block + int(np.flatnonzero(np.unpackbits(near))[i - int(self._ones[block])]) - i
         first = i * self.low_bits
         bits = np.unpackbits(np.frombuffer(self.low, np.uint8)[first // 8 : (first + self.low_bits) // 8 + 1])
         bits = bits[first % 8 : first % 8 + self.low_bits].astype(np.int64)
@@ -68,7 +69,7 @@ class EliasFano:
 
 
 @cache
-def encoder(tokenizer_json: str, end_id: int, spaced: bool) -> tuple[Callable[[pa.Array], list[bytes]], int]:
+def encoder(tokenizer_json: str, end_id: int, spaced: bool, remembered: int = REMEMBERED) -> tuple[Callable[[pa.Array], list[bytes]], int]:
     """A function from texts to their ids as bytes, each closed by ``end_id``, and an id's width in bytes.
 
     ``spaced`` says that the tokenizer drops white space, keeps words and punctuation apart and
@@ -90,9 +91,14 @@ def encoder(tokenizer_json: str, end_id: int, spaced: bool) -> tuple[Callable[[p
 
     known |= dict(zip(".,", ids_of([".", ","])))
 
+    @cache
+    def is_word(letter: str) -> bool:
+        """Whether a letter ends in one, too, once the tokenizer has taken it apart; a mark joins the stop behind it."""
+        return (tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter)[-1:].isalnum()
+
     def core_and_stop(piece: str) -> tuple[str, str]:
         """A piece without a full stop or comma behind a word, which is a token of its own."""
-        stop = piece[-1] if piece[-1] in ".," and piece[-2:-1].isalnum() else ""
+        stop = piece[-1] if piece[-1] in ".," and is_word(piece[-2:-1]) else ""
         core = piece[: len(piece) - len(stop)]
         return core.lower() if lower and core.isascii() else core, stop
 
@@ -107,7 +113,7 @@ def encoder(tokenizer_json: str, end_id: int, spaced: bool) -> tuple[Callable[[p
         found |= {p: (found[core] if core in found else known[core]) + known[stop] for p, (core, stop) in new.items()}
         known.update(found)
         encoded = [b"".join(map(known.__getitem__, p)) + end for p in pieces]
-        if len(known) > REMEMBERED:
+        if len(known) > remembered:
             for piece in found:
                 del known[piece]
         return encoded
@@ -116,20 +122,22 @@ def encoder(tokenizer_json: str, end_id: int, spaced: bool) -> tuple[Callable[[p
 
 
 def write_token_blocks(
-    docs: DataFrame, tokenizer_json: str, end_id: int = 1, spaced: bool = False, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, tokenizer_json: str, end_id: int = 1, spaced: bool = False, doc_id: str = "doc_id", text: str = "text",
+    remembered: int = REMEMBERED,
 ) -> DataFrame:
     """Encode all texts and write them in ascending id order; returns the written table.
 
     One row per block: ``part`` and ``block`` (their order is the order of the documents),
     ``n_ids``, ``width``, ``ids``, ``doc_ids`` and the ends' ``low_bits``, ``low`` and ``high``.
     A null text counts as empty and becomes the end id alone. Rows that repeat an id follow
-    each other; a null id comes first.
+    each other; a null id comes first. Workers keep the ids of up to ``remembered`` pieces of text
+    (about 200 bytes each) between tasks; fewer cost more time and less memory.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, width = encoder(shared.value, end_id, spaced)
+        encode, width = encoder(shared.value, end_id, spaced, remembered)
         part, block, size = TaskContext.get().partitionId(), 0, 0
         ids: list[bytes] = []
         keys: list = []
@@ -194,6 +202,29 @@ def read_token_blocks(blocks: DataFrame) -> DataFrame:
     return rows.join(begins, ["part", "block"]).select("doc_id", (F.col("begin") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
+def token_ids(blocks: DataFrame, wanted: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """The ids of some documents (``doc_id``, ``ids`` with the end id), each cut out of its block.
+
+    ``wanted`` has the documents' ids. A document's ends are selected from the block's code,
+    which isn't decoded as a whole.
+    """
+    kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
+    places = blocks.select("part", "block", F.posexplode("doc_ids").alias("nth", "doc_id"))
+    places = places.join(wanted.select(F.col(doc_id).alias("doc_id")).distinct(), "doc_id").groupBy("part", "block").agg(F.collect_list(F.struct("nth", "doc_id")).alias("places"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ends = EliasFano(row["n_docs"], row["low_bits"], row["low"], row["high"])
+                ids = np.frombuffer(row["ids"], dtype=f"<u{row['width']}")
+                found = [ids[ends.select(p["nth"] - 1) if p["nth"] else 0 : ends.select(p["nth"])].astype(np.int64) for p in row["places"]]
+                keys = batch.column(0).values.field(1).type
+                yield pa.RecordBatch.from_arrays([pa.array([p["doc_id"] for p in row["places"]], keys), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "ids"])
+
+    rows = blocks.join(places, ["part", "block"]).select("places", "width", "ids", F.size("doc_ids").alias("n_docs"), "low_bits", "low", "high")
+    return rows.mapInArrow(cut, f"doc_id {kind}, ids array<long>")
+
+
 def word_tokenizer(folder: str | None = None) -> str:
     """The word-level BPE tokenizer of a folder of tokenizers, by default ``TOKENIZER_DIR``."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:

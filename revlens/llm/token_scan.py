@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revlens.llm.tables import saved
+
 
 def token_files(spark: SparkSession, path: str) -> DataFrame:
     """Flat token files as blocks, one per file; files should stay below 1 GB, as shards do."""
@@ -40,12 +42,16 @@ def document_lengths(blocks: DataFrame, end_id: int, width: int = 2) -> DataFram
     found = blocks.select("file", "block", "ids").mapInArrow(searched, f"file {kinds['file']}, block {kinds['block']}, n_ids long, ends array<long>")
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("file")
+    # Only each block's counts pass through the running sums; the ends are joined back.
+    found = saved(found, "token-ends")
+    counts = found.select("file", "block", "n_ids", F.size("ends").alias("n_ends"), F.try_element_at("ends", F.lit(-1)).alias("last"))
     stitched = (
-        found.withColumn("offset", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)))
-        .withColumn("first_doc", F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)))
-        .withColumn("last_end", F.col("offset") + F.try_element_at("ends", F.lit(-1)) + 1)
+        counts.withColumn("offset", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)))
+        .withColumn("first_doc", F.coalesce(F.sum("n_ends").over(earlier), F.lit(0)))
+        .withColumn("last_end", F.col("offset") + F.col("last") + 1)
         .withColumn("begin", F.coalesce(F.max("last_end").over(earlier), F.lit(0)))
         .withColumn("is_last", F.max("block").over(whole) == F.col("block"))
+        .join(found.select("file", "block", "ends"), ["file", "block"])
     )
     # The end of the file closes what is left behind the last end id.
     after = F.transform("ends", lambda e: F.col("offset") + e + 1)
