@@ -142,7 +142,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
     found = saved(texts.mapInArrow(_grams(length), f"doc {kind}, grams array<long>"), "repeats-grams")
     each = found.select("doc", F.explode("grams").alias("gram"))
     shared = saved(each.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "repeats-shared")
-    marked = each.join(shared, "gram", "left_semi").groupBy("doc").agg(F.collect_set("gram").alias("grams"))
+    marked = saved(each.join(shared, "gram", "left_semi").groupBy("doc").agg(F.collect_set("gram").alias("grams")), "repeats-marked")
     cut = f"doc {kind}, start long, gram long, piece binary"
     to_cut = texts.join(marked, "doc").select("doc", "text", F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("gram"), "grams")
 

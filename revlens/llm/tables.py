@@ -9,16 +9,23 @@ from revlens.sources.workspace import run_folder
 
 #: Most rows of a lookup table that are sent to every executor.
 BROADCAST_ROWS = 100_000
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def saved(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once as Parquet in the shared workspace and read back.
 
-    Steps that use the result again read the file, also after an executor was lost.
+    Steps that use the result again read the file, also after an executor was lost. What was
+    shuffled for it is deleted once it is written, so a long job needs disk for one step at a time.
     """
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_folder(df.sparkSession, job)
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
