@@ -12,8 +12,12 @@ from revlens.llm import language, mixing, near_duplicates, phrase_index, token_o
 from revlens.llm.tables import documents, saved
 
 
+#: Pieces of text that a worker remembers between token tasks; other stages need the memory, too.
+REMEMBERED = 100_000
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, such as those without letters."""
+    """Drop documents without letters or in a language that no label names; fill in missing labels."""
     return language.in_known_language(docs, language.learn_prototypes(docs))
 
 
@@ -34,7 +38,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write the documents as token ids and list what the files hold."""
-    blocks = token_output.write_token_blocks(docs, token_output.word_tokenizer(), spaced=True)
+    blocks = token_output.write_token_blocks(docs, token_output.word_tokenizer(), spaced=True, remembered=REMEMBERED)
     return token_output.read_token_blocks(blocks)
 
 
