@@ -156,6 +156,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
         origin = firsts.select("same", "as", F.struct("doc", "start").alias("origin"))
         copies = pieces.select("same", "as", "doc", "start", F.length("piece").alias("size")).join(origin, ["same", "as"])
         copies = copies.where(F.struct("doc", "start") != F.col("origin")).select("doc", F.col("start").alias("begin"), (F.col("start") + F.col("size")).alias("end"))
+        copies = saved(copies, "repeats-copies")
         spans = copies if spans is None else spans.unionByName(copies)
 
         full = firsts.groupBy("gram").agg(F.sum(F.length("piece")).alias("size"), F.count(F.lit(1)).alias("n"), F.max(F.length("piece")).alias("longest"))
@@ -181,8 +182,8 @@ def repeated_spans(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
         return pa.table([table["doc"].take(pa.array(piece)), pa.array(start + begin), pa.array(start + end)], ["doc", "begin", "end"])
 
     dealt = shards.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(n_shards)))
-    inner = dealt.groupBy("shard").applyInArrow(sorted_shard, f"doc {kind}, begin long, end long")
-    return spans.unionByName(inner).groupBy("doc").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    inner = saved(dealt.groupBy("shard").applyInArrow(sorted_shard, f"doc {kind}, begin long, end long"), "repeats-inner")
+    return saved(spans.unionByName(inner).groupBy("doc").agg(F.collect_set(F.struct("begin", "end")).alias("spans")), "repeats-spans")
 
 
 def with_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
