@@ -23,6 +23,8 @@ from revlens.llm.tables import documents, only_rows_of, saved, with_row_keys
 
 #: Phrases that are looked up at once; a larger test set takes several passes over the index.
 PHRASES_AT_ONCE = 50_000
+#: Bytes of text in a segment; more make a smaller index and take more memory.
+SEGMENT_BYTES = 2 << 20
 
 
 def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -38,7 +40,7 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in words.slices(batch, 1):
+            for part in words.slices(batch, 1, SEGMENT_BYTES):
                 terms, n_words = words.scan(part.column(1), words.ALPHANUMERIC)
                 order = np.argsort(terms, kind="stable").astype(np.int32)
                 ordered = terms[order]

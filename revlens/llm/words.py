@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are scanned at a time; one longer text makes a longer scan.
-SCAN_BYTES = 4 << 20
+SCAN_BYTES = 1 << 20
 _HASH_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
