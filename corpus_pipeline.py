@@ -14,20 +14,30 @@ from revlens.llm.tables import documents, saved
 
 #: Pieces of text that a worker remembers between token tasks; other stages need the memory, too.
 REMEMBERED = 100_000
+#: Bytes of text that pass between Spark and a Python worker at a time; both sides hold a batch or two.
+BATCH_BYTES = 4 << 20
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    """Bound what Arrow functions of this session hold, as a stage's result is computed after the stage returns."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters or in a language that no label names; fill in missing labels."""
+    _in_small_batches(spark)
     return language.in_known_language(docs, language.learn_prototypes(docs))
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates (5-word shingles, 80 % in common)."""
+    _in_small_batches(spark)
     return near_duplicates.first_of_each_class(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
+    _in_small_batches(spark)
     return phrase_index.without_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
@@ -38,6 +48,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write the documents as token ids and list what the files hold."""
+    _in_small_batches(spark)
     blocks = token_output.write_token_blocks(docs, token_output.word_tokenizer(), spaced=True, remembered=REMEMBERED)
     return token_output.read_token_blocks(blocks)
 
