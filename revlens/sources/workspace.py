@@ -33,10 +33,25 @@ def workspace_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+#: Folders that ``run_folder`` has named in this process.
+_named: set[str] = set()
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` inside the workspace."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{workspace_root(spark).rstrip('/')}/revlens/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+    folder = f"{workspace_root(spark).rstrip('/')}/revlens/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+    _named.add(folder)
+    return folder
+
+
+def delete_made(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``run_folder`` named in this process; any other is refused."""
+    if folder not in _named:
+        raise ValueError(f"{folder} was not made by this run")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _named.discard(folder)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
