@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import words
-from revlens.llm.tables import documents, only_rows_of, saved, small_side, with_row_keys
+from revlens.llm.tables import documents, saved, small_side, with_row_keys, without_rows_of
 from revlens.operators.graph_algorithms import friendship_components
 
 #: Most documents whose ids and candidate centres are broadcast; beyond it the texts are shuffled.
@@ -259,10 +259,11 @@ def first_of_each_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     without an id are compared too, and stay if nothing in their class has one.
     """
     keyed = with_row_keys(docs)
-    classes = near_duplicate_classes(keyed.select("row_key", F.col("row")[text].alias("text")), doc_id="row_key", **options)
+    classes = saved(near_duplicate_classes(keyed.select("row_key", F.col("row")[text].alias("text")), doc_id="row_key", **options), "near-rows")
     ids = keyed.select("row_key", F.col("row")[doc_id].alias("id"))
     first = F.min(F.struct(F.col("id").isNull(), "id", "row_key"))["row_key"]
-    return only_rows_of(keyed, classes.join(ids, "row_key").groupBy("component_id").agg(first.alias("row_key")).select("row_key"))
+    kept = classes.join(ids, "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    return without_rows_of(keyed, classes.join(kept.select("row_key"), "row_key", "left_anti"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm import words
-from revlens.llm.tables import documents, only_rows_of, saved, with_row_keys
+from revlens.llm.tables import documents, saved, with_row_keys, without_rows_of
 
 #: Phrases that are looked up at once; a larger test set takes several passes over the index.
 PHRASES_AT_ONCE = 50_000
@@ -219,8 +219,7 @@ def without_contaminated(docs: DataFrame, items: DataFrame, text: str = "text",
     """The documents that aren't contaminated, with all their columns. Each row counts for itself, also if ids repeat."""
     keyed = with_row_keys(docs)
     texts = keyed.select("row_key", F.col("row")[text].alias("text"))
-    clean = contamination(texts, items, doc_id="row_key", **options).where(~F.col("contaminated"))
-    return only_rows_of(keyed, clean.select("row_key"))
+    return without_rows_of(keyed, contamination(texts, items, doc_id="row_key", **options).where("contaminated"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
