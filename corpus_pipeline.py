@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.llm import language, mixing, near_duplicates, phrase_index, token_output
-from revlens.llm.tables import documents, saved
+from revlens.llm.tables import documents, saved, without_leftovers
 
 
 #: Pieces of text that a worker remembers between token tasks; other stages need the memory, too.
@@ -32,18 +32,19 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates (5-word shingles, 80 % in common)."""
     _in_small_batches(spark)
-    return near_duplicates.first_of_each_class(docs)
+    return without_leftovers(lambda: near_duplicates.first_of_each_class(docs))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
     _in_small_batches(spark)
-    return phrase_index.without_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return without_leftovers(lambda: phrase_index.without_contaminated(docs, benchmark))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw the sources in their target shares; a document taken twice is there twice."""
-    return mixing.mixed_documents(docs)
+    return without_leftovers(lambda: mixing.mixed_documents(docs))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
