@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import feeds as ops
+from revlens.operators import history
 from revlens.operators.summaries import business_summary
 from revlens.schemas import SCHEMAS
 from revlens.sources import append_table, load_table, run_folder, write_table
@@ -61,6 +62,19 @@ def upsert_business_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/businesses")
 
 
+def business_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of every business listing and return the history.
+
+    The history is made from the listed businesses and all deliveries, so the same
+    deliveries give the same table again. Invalid lines are quarantined with a reason.
+    """
+    folder = run_folder(spark, "business_history")
+    parsed = ops.parse_feed(_lines(spark, data_dir), "businesses")
+    write_table(ops.quarantined_lines(parsed), f"{folder}/quarantine")
+    versions = history.business_history(load_table(spark, data_dir, "businesses"), ops.valid_feed_rows(parsed, "businesses"))
+    return spark.read.parquet(write_table(versions, f"{folder}/business_history"))
+
+
 def append_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review table with newly delivered reviews appended.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.operators import acquaintances, approx, cores, graph_algorithms
+from revlens.operators import acquaintances, approx, cores, graph_algorithms, influence
 from revlens.operators import graph as ops
 from revlens.sources import load_table
 
@@ -107,6 +107,11 @@ def reviewer_degree_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def word_of_mouth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reviewers of each business came after a friend had reviewed it."""
+    return influence.word_of_mouth(load_table(spark, data_dir, "reviews"), _e(spark, data_dir))
+
+
 def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten people that each user may know, by the friends they have in common."""
     return acquaintances.friend_suggestions(_e(spark, data_dir))
