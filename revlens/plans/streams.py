@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from revlens.schemas import KIND_COLUMNS, SCHEMAS
 from revlens.sources import load_table, run_folder, table_path
-from revlens.streaming import aggregates, ingest
+from revlens.streaming import aggregates, ingest, sessions
 from revlens.streaming.tables import file_stream_path, read_appended, read_latest_per_key
 
 
@@ -111,3 +111,12 @@ def stream_daily_reviews_watermarked(spark: SparkSession, data_dir: str) -> Data
     updates = aggregates.daily_review_updates(table_stream(spark, data_dir, "reviews"), "3 days")
     folder, schema = _changelog(spark, updates, "stream_daily_reviews_watermarked", ["day"])
     return read_latest_per_key(spark, f"{folder}/changes", schema, ["day"])
+
+
+def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each author's spells of activity current; a late review may join two of them."""
+    path = table_path(data_dir, "rated_reviews")
+    rated = spark.readStream.schema(spark.read.parquet(path).schema).parquet(file_stream_path(path))
+    updates = sessions.spell_updates(rated)
+    folder, schema = _changelog(spark, updates, "stream_user_sessions", ["user_id", "part"])
+    return sessions.joined_sessions(read_latest_per_key(spark, f"{folder}/changes", schema, ["user_id", "part"]))
