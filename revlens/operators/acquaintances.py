@@ -5,42 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.operators.friend_lists import common_friends, numbered_friendships, through_friends
 from revlens.operators.graph import top_in_degree
-from revlens.operators.numbering import with_positions
 from revlens.sources.workspace import workspace_root
 
 
 def friend_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
     """(user_id, suggested_user_id, n_common, rank): whom most of a user's friends list, up to ``k`` each.
 
-    Nobody is suggested whom the user lists already. A user's friend with the longest list isn't
-    followed in full, so the list of a very active user isn't repeated for everyone who lists
-    them: whom no other friend lists has one friend in common, and of those only the first few by id can
-    be among the suggestions. All lists are sorted and numbered as one table for that.
+    Nobody is suggested whom the user lists already. Friends' lists are counted in groups of users
+    and members, so no table has a row for each way from a user to a friend's friend.
     """
     workspace_root(edges.sparkSession)
-    listed = edges.where(F.col("src_user_id") != F.col("dst_user_id")).select(F.col("src_user_id").alias("u"), F.col("dst_user_id").alias("w")).distinct()
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listed = with_positions(listed.repartitionByRange(parts, "u", "w").sortWithinPartitions("u", "w"), "at").checkpoint()
-    # Written first, so that joins can split the edges of a hub.
-    lists = listed.groupBy("u").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first")).checkpoint()
-    friends = listed.select("u", F.col("w").alias("v")).join(lists.select(F.col("u").alias("v"), "n", "first"), "v")
-    widest = friends.groupBy("u").agg(F.max(F.struct("n", "v", "first")).alias("m")).join(lists.select("u", F.col("n").alias("own")), "u").select("u", "m.*", "own").checkpoint()
-
-    others = friends.join(widest.select("u", F.col("v").alias("m")), "u").where(F.col("v") != F.col("m")).select("u", "v")
-    through = others.join(listed.select(F.col("u").alias("v"), "w"), "v").groupBy("u", "w").agg(F.count(F.lit(1)).alias("n"))
-    # Even if the user lists some of them, or is one, enough are left.
-    needed = F.least(F.col("n"), F.col("own") + k + 1)
-    places = widest.select("u", F.explode(F.sequence(F.col("first"), F.col("first") + needed - 1)).alias("at"))
-    first = places.join(listed.select("at", "w"), "at").select("u", "w", F.lit(0).cast("long").alias("n"))
-
-    found = through.unionByName(first).groupBy("u", "w").agg(F.sum("n").alias("n")).where(F.col("u") != F.col("w"))
-    found = found.join(listed.select("u", "w"), ["u", "w"], "left_anti").join(widest.select("u", "v"), "u")
-    also = listed.select(F.col("u").alias("v"), "w", F.lit(1).alias("also"))
-    common = found.join(also, ["v", "w"], "left").select("u", "w", (F.col("n") + F.coalesce("also", F.lit(0))).alias("n"))
+    users, links = numbered_friendships(edges.where(F.col("src_user_id") != F.col("dst_user_id")))
+    common = through_friends(links, common_friends(k), "u long, w long, n long")
     order = Window.partitionBy("u").orderBy(F.desc("n"), "w")
-    return common.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        F.col("u").alias("user_id"), F.col("w").alias("suggested_user_id"), F.col("n").alias("n_common"), F.col("rank").cast("long").alias("rank")
+    # Written first: few rows per user are left, and counting them anew would cost the most.
+    best = common.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k).checkpoint()
+    return best.join(users.toDF("user_id", "u"), "u").join(users.toDF("suggested_user_id", "w"), "w").select(
+        "user_id", "suggested_user_id", F.col("n").alias("n_common"), "rank"
     )
 
 
