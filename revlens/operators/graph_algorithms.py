@@ -11,8 +11,8 @@
   sqrt(2E) (Suri and Vassilvitskii, "Counting Triangles and the Curse of the
   Last Reducer", WWW 2011); each oriented edge then intersects the two
   out-neighbour lists, so hubs never meet as the centre of a wedge.
-* Two-hop reach joins distinct edges with a hub's out-edges split into hash
-  buckets; friends' shared businesses expand, per edge, the endpoint with
+* Two-hop reach unites friends' lists in memory, in a grid of groups of users
+  and members; friends' shared businesses expand, per edge, the endpoint with
   fewer businesses, so the larger list is never multiplied.
 
 Iterative algorithms cut their lineage with reliable checkpoints written to
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import pearson
+from revlens.operators.friend_lists import numbered_friendships, reach, through_friends
 from revlens.operators.graph import node_degrees
 from revlens.operators.reviews import reviews_per_user
 from revlens.sources.workspace import workspace_root
@@ -280,47 +281,14 @@ FROM n LEFT JOIN c ON n.node = c.node GROUP BY n.node
 def two_hop_reach(edges: DataFrame) -> DataFrame:
     """(node, n_one_hop, n_two_hop) for every source node; itself excluded.
 
-    Most users reach others mainly through one friend with a long list. All
-    users on the list of a user's widest friend are reached, so they are
-    counted by its length; only users reached otherwise are paired up and
-    checked against that list. A hub's list is thus not repeated for each of
-    its followers. The degrees are written first, so that adaptive execution
-    can split the joins at hubs.
+    Friends' lists are united in groups of users and members, so no table has a row for each
+    way of two steps.
     """
     workspace_root(edges.sparkSession)
-    d = (
-        edges.select(F.col("src_user_id").alias("u"), F.col("dst_user_id").alias("v"))
-        .distinct()
-        .checkpoint()
-    )
-    degrees = d.groupBy("u").agg(F.count(F.lit(1)).alias("k")).select(F.col("u").alias("v"), "k").checkpoint()
-    friends = d.join(degrees, "v", "left").select("u", "v", F.coalesce("k", F.lit(0)).alias("k"))
-    widest = friends.groupBy("u").agg(
-        F.max(F.struct("k", "v")).alias("m"),
-        F.count(F.when(F.col("u") != F.col("v"), 1)).alias("n_one_hop"),
-    ).select("u", F.col("m.v").alias("m"), F.col("m.k").alias("k"), "n_one_hop").checkpoint()
-
-    others = d.join(widest.select("u", "m"), "u").where(F.col("v") != F.col("m"))
-    further = others.select("u", "m", "v").join(d.select(F.col("u").alias("v"), F.col("v").alias("w")), "v")
-    reached = (
-        d.join(widest.select("u", "m"), "u").select("u", "m", F.col("v").alias("w"))
-        .unionByName(further.select("u", "m", "w"))
-        .where(F.col("u") != F.col("w"))
-        .distinct()
-    )
-    listed = d.select(F.col("u").alias("m"), F.col("v").alias("w"))
-    beside = reached.join(listed, ["m", "w"], "left_anti").groupBy("u").agg(F.count(F.lit(1)).alias("beside"))
-    # A user on the widest friend's list doesn't count for itself.
-    itself = widest.select("u", "m").join(listed.withColumnRenamed("w", "u"), ["m", "u"], "left_semi")
-    return (
-        widest.join(beside, "u", "left")
-        .join(itself.select("u", F.lit(1).alias("itself")), "u", "left")
-        .select(
-            F.col("u").alias("node"),
-            "n_one_hop",
-            (F.col("k") + F.coalesce("beside", F.lit(0)) - F.coalesce("itself", F.lit(0))).alias("n_two_hop"),
-        )
-    )
+    users, links = numbered_friendships(edges)
+    counts = through_friends(links, reach, "u long, one long, two long").groupBy("u")
+    counts = counts.agg(F.sum("one").alias("n_one_hop"), F.sum("two").alias("n_two_hop"))
+    return counts.join(users.toDF("node", "u"), "u").select("node", "n_one_hop", "n_two_hop")
 
 
 TWO_HOP_REACH_SQL = """
