@@ -168,6 +168,7 @@ def test_running_counts_refuse_another_checkpoint(spark, tmp_path):
         ("stream_node_degrees", "friendships"),
         ("stream_reviews_per_business", "reviews"),
         ("stream_reviews_per_year", "reviews"),
+        ("stream_distinct_users", "reviews"),
     ],
 )
 def test_small_files_share_a_batch(spark, sf0001, scratch_dir, monkeypatch, job, table):
