@@ -170,6 +170,7 @@ def test_running_counts_refuse_another_checkpoint(spark, tmp_path):
         ("stream_reviews_per_year", "reviews"),
         ("stream_distinct_users", "reviews"),
         ("stream_daily_reviews_watermarked", "reviews"),
+        ("stream_upsert_business_feed", "feed_lines"),
     ],
 )
 def test_small_files_share_a_batch(spark, sf0001, scratch_dir, monkeypatch, job, table):
