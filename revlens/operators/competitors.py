@@ -40,6 +40,8 @@ def local_competitors(businesses: DataFrame, km: float = 1.0) -> DataFrame:
     Competitors share a category label and are at most ``km`` apart. Businesses at the same
     point with the same labels, as in a mall, are counted together first. A pair of points
     meets in one grid cell under each label they share, and counts under the first of them.
+    Neither join may broadcast a side: the rows repeat labels and places, so they look small
+    when shuffled but fill the memory of Spark's driver.
     """
     workspace_root(businesses.sparkSession)
     lat, lon = F.col("latitude"), F.col("longitude")
@@ -54,14 +56,14 @@ def local_competitors(businesses: DataFrame, km: float = 1.0) -> DataFrame:
     points = points.select("*", home.alias("home"), near.alias("near")).checkpoint()
     here = points.select(F.explode("labels").alias("label"), F.struct(*point, "n", "n_stars", "stars").alias("other"), F.col("home").alias("cell"))
     around = points.select(F.explode("labels").alias("label"), F.struct(*point).alias("own"), "near").select("label", "own", F.explode("near").alias("cell"))
-    pairs = around.join(here, ["label", "cell"]).where(
-        (F.col("label") == F.element_at(F.array_intersect("own.labels", "other.labels"), 1)) & (_km("own", "other") <= km)
+    pairs = around.join(here.hint("merge"), ["label", "cell"]).where(
+        (_km("own", "other") <= km) & (F.col("label") == F.element_at(F.array_intersect("own.labels", "other.labels"), 1))
     )
     # The sums include the business itself.
     sums = pairs.groupBy("own").agg(F.sum("other.n").alias("n"), F.sum("other.n_stars").alias("n_stars"), F.sum("other.stars").alias("total")).select("own.*", "n", "n_stars", "total")
     rated = F.col("n_stars") - F.col("stars").isNotNull().cast("int")
     others = F.when(rated > 0, (F.col("total") - F.coalesce("stars", F.lit(0.0))) / rated)
-    return placed.join(sums, point, "left").select("business_id", F.coalesce(F.col("n") - 1, F.lit(0)).alias("n_competitors"), others.alias("avg_competitor_stars"))
+    return placed.join(sums.hint("merge"), point, "left").select("business_id", F.coalesce(F.col("n") - 1, F.lit(0)).alias("n_competitors"), others.alias("avg_competitor_stars"))
 
 
 LOCAL_COMPETITORS_SQL = f"""

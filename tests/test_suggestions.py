@@ -75,6 +75,13 @@ def test_competitors_across_seams_of_the_map(spark):
     assert found == {"east": 1, "west": 1, "pole a": 1, "pole b": 1, "within": 2, "centre": 2, "beyond": 0, "mall": 2, "no label": 0, "other trade": 0}
 
 
+def test_competitors_are_never_broadcast(spark):
+    rows = [(f"b{i}", 20 + i % 7 / 1000, 30.0, 3.0, "Food,Bars") for i in range(50)]
+    found = competitors.local_competitors(spark.createDataFrame(rows, "business_id string, latitude double, longitude double, stars double, categories string"))
+    assert {r["n_competitors"] for r in found.collect()} == {49}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_late_reviews_count_from_their_delivery(spark):
     rows = [("a", "u", "b", 5.0, 9.0, 10.0), ("b", "u", "b", 1.0, 1.0, 20.0), ("c", "v", "b", None, 2.0, 20.0), ("d", "u", "x", 3.0, 3.0, 30.0), ("d", "u", "x", 3.0, 3.0, 30.0)]
     reviews = spark.createDataFrame(rows, "review_id string, user_id string, business_id string, stars double, review_date double, delivered_at double")
