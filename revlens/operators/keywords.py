@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from revlens.functions import body_text
 from revlens.sources.workspace import workspace_root
 
+#: Most words whose counts are sent to every task.
+COMMON_WORDS = 100_000
+
 
 def review_keywords(reviews: DataFrame, k: int = 5) -> DataFrame:
     """(review_id, rank, word, score): the ``k`` most telling words of each review.
@@ -17,20 +20,23 @@ def review_keywords(reviews: DataFrame, k: int = 5) -> DataFrame:
     to six decimals; ties go by word. Repeated rows count once, bodies that
     can't be decoded don't count, and reviews without words are absent.
 
-    Words are counted per review before anything else is done with them. The
-    counts per word are written first, so that the join can split the rows of a
-    very common word.
+    Reviews are dealt out by id once, for dropping repeats as well as for counting words. Most
+    words of a text are common ones. Their counts are broadcast, at most ``COMMON_WORDS`` of them,
+    so that only rare words are shuffled to meet theirs.
     """
     workspace_root(reviews.sparkSession)
-    texts = reviews.distinct().select("review_id", body_text("review_text").alias("text")).where("text IS NOT NULL")
+    body = body_text("review_text")
+    texts = reviews.repartition("review_id").distinct().select("review_id", body.alias("text")).where("text IS NOT NULL")
     words = texts.select("review_id", F.explode(F.regexp_extract_all("text", F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
     counts = words.groupBy("review_id", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("t")).checkpoint()
     having = counts.groupBy("word").agg(F.count(F.lit(1)).alias("d")).checkpoint()
-    scored = (
-        counts.join(having, "word")
-        .crossJoin(F.broadcast(texts.agg(F.count(F.lit(1)).alias("n"))))  # a single row
-        .select("review_id", "word", F.round(F.col("t") * F.log(F.col("n") / F.col("d")), 6).alias("score"))
-    )
+    is_common = F.col("d") > (having.agg(F.sum("d")).first()[0] or 0) / COMMON_WORDS
+    common = F.broadcast(having.where(is_common))
+    known = counts.join(common, "word").unionByName(counts.join(common, "word", "left_anti").join(having.where(~is_common), "word"))
+    # Whole texts aren't needed to tell reviews apart.
+    others = [c for c in reviews.columns if c != "review_text"]
+    n = reviews.where(body.isNotNull()).select(*others, F.md5("review_text").alias("text")).distinct().count()
+    scored = known.select("review_id", "word", F.round(F.col("t") * F.log(F.lit(n) / F.col("d")), 6).alias("score"))
     best = Window.partitionBy("review_id").orderBy(F.desc("score"), "word")
     return (
         scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
