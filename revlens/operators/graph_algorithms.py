@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from revlens.functions import pearson
 from revlens.operators.friend_lists import numbered_friendships, reach, through_friends
 from revlens.operators.graph import node_degrees
+from revlens.operators.numbering import with_positions
 from revlens.operators.reviews import reviews_per_user
 from revlens.sources.workspace import workspace_root
 
@@ -152,6 +153,12 @@ def friendship_pagerank(
     spark = edges.sparkSession
     workspace_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Each round shuffles all nodes, so they go by short numbers and get their ids back at the end.
+    ids = with_positions(_all_nodes(edges), "number").checkpoint()
+    edges = (
+        edges.select("src_user_id", "dst_user_id").join(ids.toDF("src_user_id", "s"), "src_user_id").join(ids.toDF("dst_user_id", "d"), "dst_user_id")
+        .select(F.col("s").alias("src_user_id"), F.col("d").alias("dst_user_id")).checkpoint()
+    )
     pairs = edges.groupBy("src_user_id", "dst_user_id").agg(F.count(F.lit(1)).alias("mult"))
     outdeg = pairs.groupBy("src_user_id").agg(
         F.sum("mult").alias("outdeg"), F.count(F.lit(1)).alias("fanout")
@@ -185,7 +192,7 @@ def friendship_pagerank(
     )
     n_nodes = nodes.count()
     if n_nodes == 0:
-        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
+        return ids.select("node", F.lit(None).cast("double").alias("rank"))
     base = F.lit((1.0 - damping) / n_nodes)
 
     def step(x: DataFrame) -> DataFrame:
@@ -218,7 +225,7 @@ def friendship_pagerank(
     else:
         raise RuntimeError(f"PageRank did not converge in {max_iter} rounds")
     total = x.agg(F.sum("x")).first()[0]
-    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+    return x.join(ids.toDF("id", "node"), "node").select(F.col("id").alias("node"), (F.col("x") / F.lit(total)).alias("rank"))
 
 
 # ---------------------------------------------------------------------------

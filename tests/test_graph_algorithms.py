@@ -181,3 +181,12 @@ def test_pagerank_on_stored_graph_within_bound(spark, sf001):
     assert len(got) == n
     worst = max(abs(got[v] - p[idx[v]]) / p[idx[v]] for v in nodes)
     assert worst < 1e-4
+
+
+def test_pagerank_rounds_carry_numbers_instead_of_ids(spark, monkeypatch):
+    edges = spark.createDataFrame([("a" * 99, "b"), ("b", "a" * 99), ("c", "b")], "src_user_id string, dst_user_id string")
+    dealt, repartition = [], type(edges).repartition
+    monkeypatch.setattr(type(edges), "repartition", lambda df, *by: dealt.append(dict(df.dtypes)["node"]) or repartition(df, *by))
+    ranks = {r["node"]: r["rank"] for r in ga.friendship_pagerank(edges, tol=0.9, rounds_per_job=1).collect()}
+    assert set(ranks) == {"a" * 99, "b", "c"} and abs(sum(ranks.values()) - 1) < 1e-9
+    assert set(dealt) == {"bigint"}
