@@ -181,3 +181,21 @@ def test_small_files_share_a_batch(spark, sf0001, scratch_dir, monkeypatch, job,
     monkeypatch.undo()
     assert sorted(map(str, found.collect())) == sorted(map(str, getattr(stream_jobs, job)(spark, sf0001).collect()))
     assert len(glob.glob(f"{scratch_dir}/{job}/checkpoint/commits/[0-9]*")) <= 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "stream_reviews_per_business",
+    ],
+)
+def test_state_has_few_partitions_however_many_the_session_has(spark, sf0001, scratch_dir, monkeypatch, job):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(stream_jobs, "run_folder", lambda spark, job: f"{scratch_dir}/{job}")
+    spark.conf.set("spark.sql.shuffle.partitions", "90")
+    try:
+        getattr(stream_jobs, job)(spark, sf0001)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "90"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(glob.glob(f"{scratch_dir}/{job}/checkpoint/state/0/[0-9]*")) == 64
