@@ -189,6 +189,7 @@ def test_small_files_share_a_batch(spark, sf0001, scratch_dir, monkeypatch, job,
         "stream_reviews_per_business",
         "stream_reviews_per_year",
         "stream_distinct_users",
+        "stream_daily_reviews_watermarked",
     ],
 )
 def test_state_has_few_partitions_however_many_the_session_has(spark, sf0001, scratch_dir, monkeypatch, job):
