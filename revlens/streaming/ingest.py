@@ -13,6 +13,9 @@ from revlens.sources.workspace import path_exists
 from revlens.streaming.tables import claim_table, stream_id
 
 BATCH_PREFIX = "batch_id="
+#: Businesses in a bucket of a new table, about; small tables have ``LEAST_BUCKETS``.
+BUCKET_ROWS = 100_000
+LEAST_BUCKETS = 8
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -75,17 +78,18 @@ def business_bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("business_id")), F.lit(buckets)).cast("int")
 
 
-def table_buckets(spark, table_path: str, buckets: int | None = None) -> int:
+def table_buckets(spark, table_path: str, businesses: DataFrame, buckets: int | None = None) -> int:
     """Bucket count of a versioned business table, fixed when the table is created.
 
     The count is kept in ``<table>/layout``. A new table takes ``buckets``,
-    or else the session's shuffle partition count, so the layout follows the
-    scale the cluster is configured for; an existing table keeps its own.
+    or else one for each ``BUCKET_ROWS`` of its starting ``businesses``, as every
+    bucket that a batch touches costs a folder and a file. A table that starts small and is to
+    grow large needs more; an existing table keeps its own.
     """
     layout = f"{table_path}/layout"
     if path_exists(spark, layout):
         return spark.read.schema("buckets int").parquet(layout).first()["buckets"]
-    chosen = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chosen = buckets or max(LEAST_BUCKETS, -(-businesses.count() // BUCKET_ROWS))
     spark.range(1).select(F.lit(chosen).cast("int").alias("buckets")).write.mode("overwrite").parquet(layout)
     return chosen
 
@@ -115,7 +119,7 @@ def read_business_table(
     others from their newest version folder. ``before`` reads the table as
     it was before that batch; ``only`` restricts it to some buckets.
     """
-    buckets = table_buckets(spark, table_path)
+    buckets = table_buckets(spark, table_path, businesses)
     start = businesses.select(
         *BUSINESS_COLUMNS,
         F.lit(None).cast("string").alias("source_file"),
@@ -163,7 +167,7 @@ def upsert_business_stream(
     checkpoint; a stream with another one is refused.
     """
     spark = lines.sparkSession
-    buckets = table_buckets(spark, table_path, buckets)
+    buckets = table_buckets(spark, table_path, businesses, buckets)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         claim_table(batch.sparkSession, table_path)

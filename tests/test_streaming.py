@@ -202,3 +202,14 @@ def test_state_has_few_partitions_however_many_the_session_has(spark, sf0001, sc
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len(glob.glob(f"{scratch_dir}/{job}/checkpoint/state/0/[0-9]*")) == 64
+
+
+def test_business_table_has_buckets_for_its_size_not_the_session(spark, sf0001, scratch_dir, monkeypatch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(stream_jobs, "run_folder", lambda spark, job: f"{scratch_dir}/{job}")
+    spark.conf.set("spark.sql.shuffle.partitions", "90")
+    try:
+        stream_jobs.stream_upsert_business_feed(spark, sf0001)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(glob.glob(f"{scratch_dir}/stream_upsert_business_feed/table/data/bucket=*")) <= 8
