@@ -12,10 +12,10 @@ from revlens.llm import language, mixing, near_duplicates, phrase_index, token_o
 from revlens.llm.tables import documents, saved, without_leftovers
 
 
-#: Pieces of text that a worker remembers between token tasks; other stages need the memory, too.
+#: Pieces of text that a worker remembers within a token task; other stages need the memory, too.
 REMEMBERED = 100_000
 #: Bytes of text that pass between Spark and a Python worker at a time; both sides hold a batch or two.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def _in_small_batches(spark: SparkSession) -> None:
@@ -50,7 +50,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write the documents as token ids and list what the files hold."""
     _in_small_batches(spark)
-    blocks = token_output.write_token_blocks(docs, token_output.word_tokenizer(), spaced=True, remembered=REMEMBERED)
+    blocks = token_output.write_token_blocks(docs, token_output.word_tokenizer(), spaced=True, remembered=REMEMBERED, forget=True)
     return token_output.read_token_blocks(blocks)
 
 

@@ -123,7 +123,7 @@ def encoder(tokenizer_json: str, end_id: int, spaced: bool, remembered: int = RE
 
 def write_token_blocks(
     docs: DataFrame, tokenizer_json: str, end_id: int = 1, spaced: bool = False, doc_id: str = "doc_id", text: str = "text",
-    remembered: int = REMEMBERED,
+    remembered: int = REMEMBERED, forget: bool = False,
 ) -> DataFrame:
     """Encode all texts and write them in ascending id order; returns the written table.
 
@@ -131,7 +131,8 @@ def write_token_blocks(
     ``n_ids``, ``width``, ``ids``, ``doc_ids`` and the ends' ``low_bits``, ``low`` and ``high``.
     A null text counts as empty and becomes the end id alone. Rows that repeat an id follow
     each other; a null id comes first. Workers keep the ids of up to ``remembered`` pieces of text
-    (about 200 bytes each) between tasks; fewer cost more time and less memory.
+    (about 200 bytes each) between tasks; fewer cost more time and less memory. With ``forget``,
+    they drop these and the tokenizer after each task, and later steps have the memory.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
@@ -162,6 +163,10 @@ def write_token_blocks(
                     ids.append(encoded)
                     keys.append(key)
                     size += len(encoded)
+        if forget:
+            del encode
+            encoder.cache_clear()
+            words.give_back_memory()
         if ids:
             yield packed()
 

@@ -6,6 +6,8 @@ characters are word bytes, and A-Z count as a-z.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +31,16 @@ ALPHANUMERIC = (
 _VALUES = np.where((_codes >= 0x41) & (_codes <= 0x5A), _codes + 32, _codes).astype(np.uint64) + np.uint64(1)
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system: Arrow and the C library keep it, and Python workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
@@ -67,8 +79,7 @@ def slices(batch: pa.RecordBatch, text: int, most: int = SCAN_BYTES) -> Iterator
         last = max(first + 1, int(np.searchsorted(at, at[first] + most, side="right")) - 1)
         yield batch.slice(first, last - first)
         first = last
-    # Arrow keeps freed memory for itself, and Python workers outlive their tasks.
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
 
 
 def scan(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

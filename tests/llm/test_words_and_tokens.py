@@ -26,6 +26,18 @@ def test_slices_keep_all_rows_in_order():
     assert [i for p in parts for i in p.column(0).to_pylist()] == list(range(7)) and len(parts) > 2
 
 
+def test_slices_give_freed_memory_back():
+    def resident_mb():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * 4096 / 1e6
+
+    arrays = [np.ones(2_000) for _ in range(10_000)]  # 160 MB in small pieces
+    held, last = resident_mb(), arrays[-1]
+    del arrays
+    list(words.slices(pa.RecordBatch.from_pydict({"text": ["one"]}), 0))
+    assert resident_mb() < held - 100 and len(last)
+
+
 @pytest.mark.parametrize("values", [[], [0], [5], [0, 0, 0], [1, 1, 2, 900, 900, 70_000], list(range(300)), [2**40]])
 def test_elias_fano_round_trip(values):
     code = token_output.EliasFano.encode(np.array(values, dtype=np.int64))
@@ -53,6 +65,8 @@ def test_written_tokens_are_those_of_the_tokenizer(spark):
         expected.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert found == sorted(expected)
+    blocks = token_output.write_token_blocks(docs.repartition(3), token_output.word_tokenizer(), spaced=True, forget=True)
+    assert sorted(tuple(r) for r in token_output.read_token_blocks(blocks).collect()) == found
     assert token_output.read_token_blocks(token_output.write_token_blocks(docs.limit(0), token_output.word_tokenizer())).count() == 0
 
 
