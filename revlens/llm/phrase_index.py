@@ -118,7 +118,12 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
 
 
 def _searcher(lookup: Broadcast, slop: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    return lambda segment: lookup.value.search(segment, slop)
+    def searched(segment: pd.DataFrame) -> pd.DataFrame:
+        found = lookup.value.search(segment, slop)
+        words.give_back_memory()
+        return found
+
+    return searched
 
 
 class _Phrases:

@@ -139,6 +139,7 @@ def write_token_blocks(
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, width = encoder(shared.value, end_id, spaced, remembered)
+        words.give_back_memory()  # reading the tokenizer takes more than the tokenizer itself
         part, block, size = TaskContext.get().partitionId(), 0, 0
         ids: list[bytes] = []
         keys: list = []

@@ -15,7 +15,8 @@ import pyarrow as pa
 
 #: Bytes of text that are scanned at a time; one longer text makes a longer scan.
 SCAN_BYTES = 1 << 20
-_HASH_BYTES = 1 << 20
+#: Bytes that are hashed at a time. Every Python worker holds two tables of this length, and temporary ones while it hashes.
+_HASH_BYTES = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 
 _codes = np.arange(256)

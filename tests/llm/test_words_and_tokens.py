@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -38,6 +39,18 @@ def test_slices_give_freed_memory_back():
     assert resident_mb() < held - 100 and len(last)
 
 
+def test_scanning_takes_little_more_memory_than_the_text():
+    texts = pa.array(["some words " * 100] * 1_000)  # 1.1 MB
+    held = words._UP.nbytes + words._DOWN.nbytes
+    tracemalloc.start()
+    try:
+        words.scan(texts, words.NOT_SPACE)
+        taken = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert held + taken < 16e6
+
+
 @pytest.mark.parametrize("values", [[], [0], [5], [0, 0, 0], [1, 1, 2, 900, 900, 70_000], list(range(300)), [2**40]])
 def test_elias_fano_round_trip(values):
     code = token_output.EliasFano.encode(np.array(values, dtype=np.int64))
