@@ -16,11 +16,17 @@ from revlens.llm.tables import documents, saved, without_leftovers
 REMEMBERED = 100_000
 #: Bytes of text that pass between Spark and a Python worker at a time; both sides hold a batch or two.
 BATCH_BYTES = 2 << 20
+#: Rows that Spark decodes from a Parquet file at a time; whole texts make them large.
+BATCH_ROWS = 512
+#: Bytes of a written row group; a task holds one that it reads and one that it writes.
+ROW_GROUP_BYTES = 8 << 20
 
 
 def _in_small_batches(spark: SparkSession) -> None:
-    """Bound what Arrow functions of this session hold, as a stage's result is computed after the stage returns."""
+    """Bound the texts that tasks of this session hold, as a stage's result is computed after the stage returns."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(BATCH_ROWS))
+    spark.conf.set("parquet.block.size", str(ROW_GROUP_BYTES))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,6 +50,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw the sources in their target shares; a document taken twice is there twice."""
+    _in_small_batches(spark)
     return without_leftovers(lambda: mixing.mixed_documents(docs))
 
 

@@ -7,7 +7,9 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from revlens.llm import mixing, phrase_index, token_output
 
 COLUMNS = "doc_id long, text string, lang string, source string, score string"
@@ -75,3 +77,15 @@ def test_the_whole_pipeline_keeps_what_it_should(spark, tmp_path):
     docs.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/none/benchmark.parquet")
     assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_tasks_of_the_pipeline_hold_few_texts_at_a_time(spark, tmp_path):
+    import corpus_pipeline
+
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(100)), lambda k: F.sha2(F.concat_ws("-", "doc_id", k), 256)), " ")
+    docs = spark.range(0, 3000, 1, 1).toDF("doc_id").select("doc_id", text.alias("text"), F.lit("s").alias("source"))
+    corpus_pipeline.mixed(spark, docs, "").write.parquet(f"{tmp_path}/mixed")
+    files = [pq.ParquetFile(p).metadata for p in tmp_path.glob("mixed/*.parquet")]
+    groups = [m.row_group(i).total_byte_size for m in files for i in range(m.num_row_groups)]
+    assert sum(groups) > 20_000_000 and max(groups) < 12_000_000
+    assert int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) <= 1000
